@@ -23,3 +23,12 @@ def write_table(df: DataFrame, spark: SparkSession, job: str, name: str,
 
 def table_path(run_dir: str, name: str) -> str:
     return f"{run_dir}/{name}"
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
