@@ -81,13 +81,13 @@ def assign(points: DataFrame, ids: DataFrame, centers: DataFrame,
     c_side = broadcast_if_small(centers, centers.count(), max_broadcast_rows)
     dots = (points.join(c_side.withColumnRenamed("val", "cval"), "idx")
             .groupBy("id", "cluster").agg(F.sum(F.col("val") * F.col("cval")).alias("dot")))
-    p_norm = squared_norms(points, "id")
+    p_norm = squared_norms(points, "id").withColumnRenamed("norm2", "p_norm2")
     cands = ids.select("id", F.explode(F.array(*[F.lit(c) for c in clusters])).alias("cluster"))
     dist = (cands.join(p_norm, "id", "left")
-            .join(F.broadcast(c_norm), "cluster")
+            .join(F.broadcast(c_norm.withColumnRenamed("norm2", "c_norm2")), "cluster")
             .join(dots, ["id", "cluster"], "left")
             .select("id", "cluster",
-                    (F.coalesce("norm2", F.lit(0.0)) + c_norm["norm2"]
+                    (F.coalesce("p_norm2", F.lit(0.0)) + F.col("c_norm2")
                      - 2 * F.coalesce("dot", F.lit(0.0))).alias("sq_dist")))
     best = F.min(F.struct("sq_dist", "cluster"))
     return (dist.groupBy("id").agg(best.alias("b"))
