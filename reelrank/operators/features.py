@@ -16,12 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_idx = F.col("feature_idx")
-_val = F.col("feature_val")
 
-
-def feature_row_reason(idx=_idx, val=_val):
+def feature_row_reason():
     """Why a stored vector is unusable, or null when it is valid."""
+    idx, val = F.col("feature_idx"), F.col("feature_val")
     finite = F.forall(val, lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) != F.lit(float("inf"))))
     positive = F.forall(idx, lambda i: i.isNotNull() & (i >= 1))
@@ -65,7 +63,7 @@ def quarantined_vectors(features: DataFrame) -> DataFrame:
 
 def to_long(vectors: DataFrame) -> DataFrame:
     """One row per stored entry: (movie_id, idx 0-based, val)."""
-    entries = F.arrays_zip(_idx.alias("i"), _val.alias("v"))
+    entries = F.arrays_zip(F.col("feature_idx").alias("i"), F.col("feature_val").alias("v"))
     return (vectors.select("movie_id", F.explode(entries).alias("e"))
             .select("movie_id", (F.col("e.i") - 1).cast("int").alias("idx"),
                     F.col("e.v").alias("val")))
@@ -73,7 +71,7 @@ def to_long(vectors: DataFrame) -> DataFrame:
 
 def dimension(vectors: DataFrame) -> int:
     """D: the largest 1-based index stored in any valid vector."""
-    return int(vectors.agg(F.max(F.array_max(_idx))).first()[0] or 0)
+    return int(vectors.agg(F.max(F.array_max("feature_idx"))).first()[0] or 0)
 
 
 def feature_stats(vectors: DataFrame, entries: DataFrame | None = None,
