@@ -136,7 +136,8 @@ def nearest_neighbors(matrix: DataFrame, targets: DataFrame, k: int = DEFAULT_K,
     if profiles is None:
         profiles = target_profiles(matrix, targets)
     side = prepare_profiles(profiles, max_broadcast_rows)
-    dist = user_distance(co_ratings(side, matrix), penalty)
+    # Written once: ranking and the padding anti-join both read the distances.
+    dist = materialize(user_distance(co_ratings(side, matrix), penalty))
     pad = padding_candidates(targets, dist, lowest_user_ids(matrix, k + 1))
     return rank_neighbors(dist, pad, k).select(
         "user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
