@@ -95,6 +95,38 @@ def assign(points: DataFrame, ids: DataFrame, centers: DataFrame,
                     F.col("b.sq_dist").alias("sq_dist")))
 
 
+def assign_per_model(points: DataFrame, ids: DataFrame, centers: DataFrame,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Nearest centre of every point under each of several models at once.
+
+    ``centers`` is (model, cluster, idx, val). One join on position serves
+    every model, so a sweep over k reads the points once instead of once per
+    k. Output (model, id, cluster, sq_dist), ties by lower cluster.
+    """
+    centers = centers.select("model", "cluster", "idx", "val")
+    c_norm = materialize(centers.groupBy("model", "cluster")
+                         .agg(F.sum(F.col("val") * F.col("val")).alias("c_norm2")))
+    keys = sorted((r[0], r[1]) for r in c_norm.select("model", "cluster").collect())
+    c_side = broadcast_if_small(centers, centers.count(), max_broadcast_rows)
+    dots = (points.join(c_side.withColumnRenamed("val", "cval"), "idx")
+            .groupBy("id", "model", "cluster")
+            .agg(F.sum(F.col("val") * F.col("cval")).alias("dot")))
+    p_norm = squared_norms(points, "id").withColumnRenamed("norm2", "p_norm2")
+    pairs = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("cluster"))
+                      for m, c in keys])
+    cands = ids.select("id", F.explode(pairs).alias("mc")).select("id", "mc.model", "mc.cluster")
+    dist = (cands.join(p_norm, "id", "left")
+            .join(F.broadcast(c_norm), ["model", "cluster"])
+            .join(dots, ["id", "model", "cluster"], "left")
+            .select("model", "id", "cluster",
+                    (F.coalesce("p_norm2", F.lit(0.0)) + F.col("c_norm2")
+                     - 2 * F.coalesce("dot", F.lit(0.0))).alias("sq_dist")))
+    best = F.min(F.struct("sq_dist", "cluster"))
+    return (dist.groupBy("model", "id").agg(best.alias("b"))
+            .select("model", "id", F.col("b.cluster").cast("int").alias("cluster"),
+                    F.col("b.sq_dist").alias("sq_dist")))
+
+
 def cost(assigned: DataFrame) -> DataFrame:
     """(n, cost): the number of points and their summed squared distance."""
     return assigned.agg(F.count(F.lit(1)).alias("n"),

@@ -137,13 +137,26 @@ SELECT k, n_test, cost, row_number() OVER (ORDER BY cost, k) = 1 AS is_best FROM
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out cost of the stand-in user model for k = 80..140, lowest marked."""
+    """Held-out cost of the stand-in user model for k = 80..140, lowest marked.
+
+    All seven models are built and scored in one plan: centres carry their
+    k as a model key, so the points are joined and aggregated once.
+    """
     from reelrank.operators.evaluation import mark_best
     points, ids = _user_inputs(spark, data_dir)
-    curve = None
+    split = _split(ids)
+    train = split.where("split = 'train'").select("id")
+    test = split.where("split = 'test'").select("id")
+    train_points = points.join(train, "id", "left_semi")
+    centers = None
     for k in USER_KS:
-        one = held_out_cost(points, ids, stand_in_train_centers(points, ids, k), k)
-        curve = one if curve is None else curve.unionByName(one)
+        c = cl.group_centers(train_points, train, _mod(k)).withColumn("model", F.lit(k))
+        centers = c if centers is None else centers.unionByName(c)
+    centers = materialize(centers)
+    near = cl.assign_per_model(points.join(test, "id", "left_semi"), test, centers)
+    curve = (near.groupBy("model").agg(F.count(F.lit(1)).alias("n_test"),
+                                       F.sum("sq_dist").alias("cost"))
+             .select(F.col("model").cast("int").alias("k"), "n_test", "cost"))
     return mark_best(curve, "cost", "k").select("k", "n_test", "cost", "is_best")
 
 
