@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import ratings as rt
-from reelrank.sources import rating_files
+from reelrank.sources.ingest import ingest_lines as ingest_batch
 from reelrank.streaming.keyed import KeyedTable
 
 
@@ -112,7 +112,6 @@ def ingest_lines(stream: DataFrame, out_dir: str) -> tuple[str, str]:
     Lines already taken, in an earlier batch or before a restart, are skipped
     by key, so a re-delivered file adds nothing.
     """
-    from reelrank.plans.ingest_jobs import ingest_lines as ingest_batch
     spark = stream.sparkSession
 
     def take(batch: DataFrame, batch_id: int):
@@ -128,7 +127,6 @@ def upsert_files(log: DataFrame, stream: DataFrame, out_dir: str) -> KeyedTable:
     Order of candidates: log rows by ``seq``, then valid lines by file name
     and line number; per (user, movie) the last positive candidate wins.
     """
-    from reelrank.plans.ingest_jobs import ingest_lines as ingest_batch
     spark = stream.sparkSession
     order = T.StructType([T.StructField("phase", T.IntegerType()),
                           T.StructField("seq", T.LongType()),

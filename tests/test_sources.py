@@ -79,3 +79,13 @@ def test_split_does_not_depend_on_partitioning(spark):
     share = sum(v == "test" for v in a.values()) / len(a)
     assert 0.07 < share < 0.13
     assert ids.where(F.col("user_id") == 1).select(split_label("user_id")).first()[0] in ("train", "test")
+
+
+def test_libsvm_round_trip(spark):
+    from reelrank.sources.libsvm import read_libsvm_features
+    folder = tempfile.mkdtemp(prefix="libsvm-")
+    _write(folder, "features.txt", "1 1:1 3:7\n2 1:1 2:2 3:7\n4 1:9 2:8 3:7\n")
+    got = {r.movie_id: (r.feature_idx, r.feature_val)
+           for r in read_libsvm_features(spark, folder).collect()}
+    assert got == {1: ([1, 3], [1.0, 7.0]), 2: ([1, 2, 3], [1.0, 2.0, 7.0]),
+                   4: ([1, 2, 3], [9.0, 8.0, 7.0])}

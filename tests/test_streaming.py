@@ -62,7 +62,7 @@ def test_line_ingest_ignores_redelivery(spark, sf001):
     good, bad = sj.ingest_lines(_stream(spark, folder, "rating_lines", 1), out)
     n_good = spark.read.parquet(good).count()
     again = tempfile.mkdtemp(prefix="stream-out-again-")
-    from reelrank.plans.ingest_jobs import ingest_lines
+    from reelrank.sources.ingest import ingest_lines
     lines = tables.rating_lines(spark, sf001)
     _, _, added = ingest_lines(lines, spark, "test", out)
     assert added.count() == 0
