@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # Texts handled at once inside a task. A slice ends at whichever comes first, so
 # one very long text is a slice of its own and memory follows the longest text.
 SLICE_ROWS = 512
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -9,9 +9,9 @@ and the group is partitioned anew.
 
 Each task streams its documents into groups worth ``group_windows`` windows and
 packs each group by itself, so nothing is shuffled and memory is bounded by one
-group. A group's last document is cut where the group is full; its rest opens
-the next group. Documents longer than ``max_piece`` tokens are cut as well: small
-pieces are what lets the windows come out almost equal.
+group. Documents stay whole if they fit a window, but for the last twentieth of a group,
+which is cut into fine pieces so that the windows come out almost equal. A group's last
+document is cut where the group is full; its rest opens the next group.
 
 A null or empty text yields one piece that holds only the end id. Repeated rows
 are packed as often as they occur. An empty table yields an empty result. Columns
@@ -35,7 +35,9 @@ from reelrank.llm.batches import map_texts
 WINDOW = 4096
 END_ID = 2
 GROUP_WINDOWS = 128
-MAX_PIECE = 256
+# The last documents of a group are cut into fine pieces, which even the windows out.
+FINE_PIECE = 32
+FINE_FROM = 0.95
 # Tokens left free per window of a full group, so that near-equal windows fit.
 SLACK = 8
 # Distinct words whose ids a task remembers before it starts over.
@@ -140,7 +142,7 @@ def word_ids(path: str) -> WordIds:
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
          window: int = WINDOW, end_id: int = END_ID, group_windows: int = GROUP_WINDOWS,
-         max_piece: int = MAX_PIECE) -> DataFrame:
+         fine_piece: int = FINE_PIECE) -> DataFrame:
     """One row per piece of a document, placed in a window.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
@@ -183,7 +185,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
                     ids = words.encode(text) + end
                     total, at = len(ids) // 4, 0
                     while at < total:
-                        size = min(max_piece, total - at, full - held)
+                        size = min(window if held < FINE_FROM * full else fine_piece, total - at, full - held)
                         pieces.append((key, at, total, ids[4 * at:4 * (at + size)]))
                         at, held = at + size, held + size
                         if held == full:
