@@ -74,7 +74,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = kneser_ney.score(docs, model, kneser_ney.write_words(counts))
     return scored.select(
         "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known_logs") - F.col("n_tokens") * F.lit(math.log10(total + 0.1 * (distinct + 1)))).alias("base_score"), "score")
+        (F.col("known_logs") - F.col("n_tokens") * F.lit(math.log10(total + 0.1 * (distinct + 1)))).alias("base_score"),
+        "score")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +93,7 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, of its text with half of the next one spliced in, and how alike they are."""
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("fingerprint", order_minhash.fingerprint(F.col("text")))
-    pairs = order_minhash.with_next(docs, "doc_id", ["text", "fingerprint"])
+    pairs = order_minhash.with_next(docs, "doc_id", "text")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),

@@ -1,9 +1,9 @@
 """Interpolated modified Kneser-Ney language model over runs of bytes.
 
 A text is read as its words (A-Z lower-cased), each followed by one space, and one end
-mark. The model predicts each of these bytes from the ORDER - 1 bytes before it, so no
-word is unknown, context reaches across words, and the model's size follows the variety
-of letter runs rather than the vocabulary.
+mark. The model predicts each of these bytes from the ORDER - 1 bytes before it. So no
+word is unknown, context reaches across words, and the model's size follows the variety of
+letter runs, not that of word pairs, most of which occur once.
 
 Spark counts the runs of full length; each task adds up its own first. Lower orders
 count in how many different contexts a run was seen (Kneser-Ney), and three discounts per
@@ -25,6 +25,7 @@ import functools
 import os
 import tempfile
 import uuid
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from reelrank.llm.batches import map_texts
 from reelrank.llm.stored import stored
 from reelrank.session import new_run_dir
 
-ORDER = 5
+ORDER = 7
 END = b"\n"
 # Distinct items a task counts before it hands its sums on.
 HELD = 1_500_000
@@ -181,8 +182,6 @@ def word_keys(words: list[bytes]) -> np.ndarray:
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each word occurs, keyed by a 64-bit hash; the end of a text is a word, too."""
-    from collections import Counter
-
     def items(texts):
         found = Counter()
         for text in texts:
@@ -292,22 +291,24 @@ def score(docs: DataFrame, model: list, words: list, id_col: str = "doc_id", tex
 
         def run(slices):
             for keys, texts in slices:
-                split = [[*words_of(text), END] for text in texts]
-                distinct = list(set().union(*split))
-                hashed = word_keys(distinct)
-                order_ = np.argsort(hashed)
-                counts = np.zeros(len(distinct))
-                millions, rest = vocabulary.find(hashed[order_])[1].astype(np.float64)
-                counts[order_] = millions * 1e6 + rest
-                logs = dict(zip(distinct, np.log10(counts + 0.1).tolist()))
-                seen = {w for w, c in zip(distinct, counts.tolist()) if c}
-                packed, back = np.unique(runs([as_bytes(w[:-1]) for w in split], order), return_inverse=True)
-                each = log_probabilities(packed, byte_runs, order)[back]
-                ends = np.cumsum([sum(map(len, w)) + len(w) - 1 for w in split])
-                yield {id_col: keys, "n_tokens": [len(w) for w in split],
-                       "n_known": [sum(map(seen.__contains__, w)) for w in split],
-                       "known_logs": [sum(map(logs.__getitem__, w)) for w in split],
-                       "score": np.add.reduceat(each, np.concatenate([[0], ends[:-1]]))}
+                split = [words_of(text) for text in texts]
+                packed, back = np.unique(runs([as_bytes(w) for w in split], order), return_inverse=True)
+                by_byte = log_probabilities(packed, byte_runs, order)[back]
+                tokens = [token for w in split for token in (*w, END)]
+                place: dict[bytes, int] = {}
+                of_token = np.array([place.setdefault(token, len(place)) for token in tokens])
+                hashed = word_keys(list(place))
+                by_key = np.argsort(hashed)
+                counts = np.zeros(len(place))
+                millions, rest = vocabulary.find(hashed[by_key])[1].astype(np.float64)
+                counts[by_key] = millions * 1e6 + rest
+                n_tokens = np.array([len(w) + 1 for w in split])
+                first = np.cumsum(n_tokens) - n_tokens
+                sizes = np.array([len(as_bytes(w)) for w in split])
+                yield {id_col: keys, "n_tokens": n_tokens,
+                       "n_known": np.add.reduceat((counts > 0).astype(np.int64)[of_token], first),
+                       "known_logs": np.add.reduceat(np.log10(counts + 0.1)[of_token], first),
+                       "score": np.add.reduceat(by_byte, np.cumsum(sizes) - sizes)}
         return run
 
     return map_texts(docs, id_col, text_col, out, start)

@@ -16,17 +16,24 @@ are alike. Equal texts have equal fingerprints.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.llm.stored import stored
+from reelrank.operators.sizing import broadcast_if_small
+
 WORDS = 2
 SKETCHES = 64
 ORDERED = 2
 # Bits for a k-mer's place in the text; the rest of a long holds its hash.
 PLACE_BITS = 26
+HASH_BITS = 63 - PLACE_BITS
 DIGITS = 4
+ROWS_IN_RANGE = 3000
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,21 +84,21 @@ def _numbered(kmers: Column) -> Column:
 def _sketches(numbered: Column) -> Column:
     """Hex digits of every sketch, from the unsorted hashes of numbered k-mers."""
     mark = (1 << PLACE_BITS) - 1  # stands where a place would
-    step = (1 << (63 - PLACE_BITS)) // SKETCHES
+    step = (1 << HASH_BITS) // SKETCHES
     marks = F.array(*(F.lit((i * step << PLACE_BITS) | mark).cast("long") for i in range(SKETCHES)))
 
     def tuples(ring: Column) -> Column:
-        taken = F.least(F.size(numbered), F.lit(ORDERED))
-
         def sketch(at: Column) -> Column:
             def chosen(near: Column) -> Column:
-                kept = F.slice(F.filter(near, lambda x: _place_of(x) != mark), 1, ORDERED)
-                ordered = F.array_sort(F.transform(kept, lambda x: F.struct(_place_of(x).alias("p"), x.alias("x"))))
-                return F.xxhash64(F.transform(ordered, lambda x: _hash_of(x["x"])))
+                by_place = F.sort_array(F.transform(near, lambda x: F.shiftleft(_place_of(x), HASH_BITS).bitwiseOR(_hash_of(x))))
+                return F.xxhash64(F.transform(by_place, lambda x: x.bitwiseAND(F.lit((1 << HASH_BITS) - 1))))
 
-            near = F.slice(ring, at + 2, taken)
-            wide = F.slice(ring, at + 2, taken + SKETCHES)
-            return bind(F.when(F.exists(near, lambda x: _place_of(x) == mark), wide).otherwise(near), chosen)
+            near = [F.get(ring, at + 1 + i) for i in range(ORDERED)]
+            # Other marks stand in between: look on as far as marks can reach.
+            reach = F.sequence(at + 1, at + SKETCHES + F.least(F.size(numbered), F.lit(ORDERED)))
+            beyond = F.filter(F.transform(reach, lambda i: F.get(ring, i)), lambda x: _place_of(x) != mark)
+            clear = functools.reduce(operator.and_, (_place_of(x) != mark for x in near))
+            return bind(F.when(clear, F.array(*near)).otherwise(F.slice(beyond, 1, ORDERED)), chosen)
 
         own = F.size(numbered) + SKETCHES
         found = F.filter(positions(own), lambda i: _place_of(F.get(ring, i)) == mark)
@@ -118,23 +125,23 @@ def likeness(a: Column, b: Column) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(SKETCHES))
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str], rows_per_group: int = 3000) -> DataFrame:
-    """Add ``next_<column>`` from the row with the next smaller id; after the smallest comes the largest.
+def with_next(docs: DataFrame, id_col: str, text_col: str, fingerprint_col: str = "fingerprint") -> DataFrame:
+    """Texts with their fingerprints and, as ``next_...``, both of the row with the next smaller id.
 
-    Ids are unique. They are cut into ranges that each hold few rows, so that a range is
-    put in order by one task; the row that opens a range also goes to the range above it.
+    After the smallest id comes the largest. Ids are unique integers. They are cut into
+    ranges of about ROWS_IN_RANGE rows, each put in order by one task, and the row that
+    opens a range also goes to the range above it. So each text is shuffled once.
     """
     n, low, high = docs.agg(F.count("*"), F.min(id_col), F.max(id_col)).first()
-    if not n:
-        return docs.select(id_col, *columns, *(F.col(c).alias(f"next_{c}") for c in columns))
-    width = max(1, -(-(high - low + 1) * rows_per_group // n))
-    ranged = docs.select(F.floor((F.col(id_col) - low) / F.lit(width)).cast("long").alias("_range"), id_col, *columns)
+    width = max(1, -(-(high - low + 1) * ROWS_IN_RANGE // n)) if n else 1
+    ranged = docs.select(F.floor((F.col(id_col) - F.lit(low or 0)) / F.lit(width)).cast("long").alias("_range"), id_col, text_col)
     tops = ranged.groupBy("_range").agg(F.max(id_col).alias("_top"))
     below = F.lag("_top").over(Window.orderBy("_range"))
-    seams = tops.select(F.col("_range").alias("_above"), F.coalesce(below, F.lit(high)).alias("_donor"))
-    guests = (ranged.join(seams, F.col(id_col) == F.col("_donor"))
-              .select(F.col("_above").alias("_range"), id_col, *columns, F.lit(True).alias("_guest")))
+    seams = stored(tops.select(F.col("_range").alias("_above"), F.coalesce(below, F.lit(high)).alias("_donor")), "seams")
+    guests = (ranged.join(broadcast_if_small(seams, seams.count()), F.col(id_col) == F.col("_donor"))
+              .select(F.col("_above").alias("_range"), id_col, text_col, F.lit(True).alias("_guest")))
+    both = ranged.withColumn("_guest", F.lit(False)).unionByName(guests).repartition("_range")
+    both = both.withColumn(fingerprint_col, fingerprint(F.col(text_col)))
     order = Window.partitionBy("_range").orderBy("_guest", F.desc(id_col))
-    both = ranged.withColumn("_guest", F.lit(False)).unionByName(guests)
-    joined = both.select(id_col, *columns, "_guest", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
-    return joined.where(~F.col("_guest")).drop("_guest")
+    joined = both.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in (text_col, fingerprint_col)))
+    return joined.where(~F.col("_guest")).drop("_guest", "_range")
