@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (bpe, kneser_ney, language, licenses, order_minhash, packing, pivot_search,
-                          quality, simhash)
+                          privacy, quality, simhash)
 from reelrank.llm.batches import tokenizer_file
 from reelrank.llm.stored import stored
 
@@ -40,6 +40,12 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", F.col("position").alias("offset"))
 
 
+def hide_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with personal data replaced by surrogates, and how many were."""
+    hidden = privacy.pseudonymise(read(spark, data_dir, "documents"), privacy.secret_key(spark))
+    return hidden.select("doc_id", "text", "replaced")
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -59,7 +65,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document by rules learnt outside the held-out third."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     rules = quality.fit(docs, labels.where(fold(3) != 1))
-    return quality.score(docs, rules).select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+    return quality.score(docs, rules, ["doc_id"]).select("doc_id", (fold(3) == 1).alias("held_out"), "score",
                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -93,7 +99,8 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, of its text with half of the next one spliced in, and how alike they are."""
     docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = order_minhash.with_next(docs, "doc_id", "text")
+    docs = docs.withColumn("fingerprint", order_minhash.fingerprint(F.col("text")))
+    pairs = order_minhash.with_next(docs, "doc_id", ["text", "fingerprint"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
     pairs = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"),

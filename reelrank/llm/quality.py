@@ -84,9 +84,9 @@ def paths(node, names: list[str], so_far: tuple = ()) -> list[tuple]:
 
 
 def with_statistics(docs: DataFrame, text_col: str, keep: list[str]) -> tuple[DataFrame, list[str]]:
-    figures = statistics(F.col("_text"))
-    rows = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    return rows.select(*keep, *(c.alias(f"_{name}") for name, c in figures.items())), [f"_{n}" for n in figures]
+    """Columns ``keep`` and the statistics of the text, and the names of the latter."""
+    figures = statistics(F.coalesce(F.col(text_col), F.lit("")))
+    return docs.select(*keep, *(c.alias(f"_{name}") for name, c in figures.items())), [f"_{n}" for n in figures]
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
@@ -112,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     return Rules(float(model.intercept), weights)
 
 
-def score(docs: DataFrame, rules: Rules, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score``, the probability that a text has label 1."""
-    rows, _ = with_statistics(docs, text_col, [id_col])
-    return rows.select(id_col, rules.score().alias("score"))
+def score(docs: DataFrame, rules: Rules, keep: list[str], text_col: str = "text") -> DataFrame:
+    """Columns ``keep`` and ``score``, the probability that a text has label 1."""
+    rows, _ = with_statistics(docs, text_col, keep)
+    return rows.select(*keep, rules.score().alias("score"))
