@@ -1,20 +1,48 @@
-"""Turns raw documents into packed training windows, one stage after another."""
+"""Turns raw documents into packed training windows, one stage after another.
+
+Each stage takes the documents that its predecessor kept, written as Parquet and read
+again, and returns them with the same columns; the last returns training windows.
+Stages on an empty table return an empty table. Ids are unique.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import packing, simhash
+from reelrank.llm import language, packing, privacy, quality, simhash
 from reelrank.llm.batches import tokenizer_file
 from reelrank.llm.stored import stored
+from reelrank.operators.sizing import broadcast_if_small
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose id is not in ``rejected``; only ids are moved while these are few."""
+    rejected = stored(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(broadcast_if_small(rejected, rejected.count()), "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that the rules learnt from the labels take for bad ones."""
+    rules = quality.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return quality.score(docs, rules, docs.columns).where("score >= 0.5").select(docs.columns)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without letters, or in no way like the languages learnt from the others."""
+    found = language.predict(docs, language.prototypes(docs))
+    return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") == 0)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    groups = simhash.near_copies(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return without(docs, simhash.near_copies(docs).where("doc_id <> component_id"))
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Put surrogates in place of personal data."""
+    hidden = privacy.pseudonymise(docs, privacy.secret_key(spark))
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,7 +51,10 @@ def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 STAGES = [
+    ("quality", keep_good_texts),
+    ("language", keep_known_languages),
     ("near copies", drop_near_copies),
+    ("personal data", hide_personal_data),
     ("packing", pack_windows),
 ]
 
