@@ -89,16 +89,21 @@ def feature_stats(vectors: DataFrame, entries: DataFrame | None = None,
     n = vectors.count()
     spark = vectors.sparkSession
     positions = spark.range(dim).select(F.col("id").cast("int").alias("idx"))
-    sums = entries.groupBy("idx").agg(F.sum("val").alias("s"), F.count(F.lit(1)).alias("c"))
+    sums = entries.groupBy("idx").agg(F.sum("val").alias("s"), F.count(F.lit(1)).alias("c"),
+                                        F.min("val").alias("low"), F.max("val").alias("high"))
     means = (positions.join(sums, "idx", "left")
              .select("idx", (F.coalesce("s", F.lit(0.0)) / F.lit(max(n, 1))).alias("mean"),
-                     F.coalesce("c", F.lit(0)).alias("c")))
+                     F.coalesce("c", F.lit(0)).alias("c"), "low", "high"))
     dev = (entries.join(means.select("idx", "mean"), "idx")
            .groupBy("idx").agg(F.sum((F.col("val") - F.col("mean")) ** 2).alias("ss")))
     ss = (F.coalesce("ss", F.lit(0.0)) + (F.lit(n) - F.col("c")) * F.col("mean") * F.col("mean"))
+    # A rounded mean would leave a tiny deviation where every movie stores the same value.
+    constant = (F.col("c") == n) & (F.col("low") == F.col("high"))
+    std = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(ss / F.lit(max(n - 1, 1))))
     return (means.join(dev, "idx", "left")
-            .select("idx", F.lit(n).cast("long").alias("n"), "mean",
-                    F.when(F.lit(n) >= 2, F.sqrt(ss / F.lit(max(n - 1, 1)))).alias("std")))
+            .select("idx", F.lit(n).cast("long").alias("n"),
+                    F.when(constant, F.col("low")).otherwise(F.col("mean")).alias("mean"),
+                    F.when(F.lit(n) >= 2, std).alias("std")))
 
 
 def _safe_scale(val, std):

@@ -3,7 +3,7 @@
 Distance between a target user u and another user v, over the movies both
 rated (``n_common`` of them)::
 
-    mse      = mean((r_u - r_v) ** 2)
+    mse      = sum((r_u - r_v) ** 2) / n_common
     distance = mse + penalty / n_common        (penalty = 5)
 
 Users who share no movie are at +Infinity but still fill neighbour places,
@@ -29,7 +29,7 @@ Plan shape, for any number of targets at once:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.sizing import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
@@ -76,14 +76,18 @@ def co_ratings(profiles: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 def user_distance(co: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Penalised mean squared rating difference per overlapping pair."""
+    """Penalised mean squared rating difference per overlapping pair.
+
+    The distance is a single division of exact sums, so that equal distances are
+    equal numbers and fall back to the lower id.
+    """
     d = F.col("rating") - F.col("neighbor_rating")
     n = F.col("n_common")
     return (co.groupBy("user_id", "neighbor_id")
             .agg(F.count(F.lit(1)).alias("n_common"), F.sum(d * d).alias("sse"))
             .select("user_id", "neighbor_id", "n_common",
                     (F.col("sse") / n).alias("mse"),
-                    (F.col("sse") / n + F.lit(penalty) / n).alias("distance")))
+                    ((F.col("sse") + F.lit(penalty)) / n).alias("distance")))
 
 
 def lowest_user_ids(matrix: DataFrame, n: int) -> list[int]:
@@ -189,6 +193,11 @@ def neighbor_ratings(neighbors: DataFrame, matrix: DataFrame,
     return nbr.join(_neighbour_side(matrix), "neighbor_id")
 
 
+def neighbor_score(total: Column, support: Column, n_neighbors: Column) -> Column:
+    """``total / support + support / n_neighbors`` in one division, so that ties are exact."""
+    return (total * n_neighbors + support * support) / (support * n_neighbors)
+
+
 def score_items(rated: DataFrame) -> DataFrame:
     """Neighbour score per (target, movie) from neighbour ratings with K."""
     support = F.col("support")
@@ -198,7 +207,7 @@ def score_items(rated: DataFrame) -> DataFrame:
                  F.max("n_neighbors").alias("n_neighbors"))
             .select("user_id", "movie_id", "support",
                     (F.col("total") / support).alias("mean_rating"),
-                    (F.col("total") / support + support / F.col("n_neighbors")).alias("score")))
+                    neighbor_score(F.col("total"), support, F.col("n_neighbors")).alias("score")))
 
 
 def neighbor_item_scores(neighbors: DataFrame, matrix: DataFrame,

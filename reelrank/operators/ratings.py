@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.sizing import materialize
+
 # The half-star scale: valid ratings are 0, 0.5, 1, ..., 5.
 MAX_STARS = 5.0
 LIKED_RATING = 5.0
@@ -62,6 +64,11 @@ def by_user(matrix: DataFrame) -> DataFrame:
     return matrix.repartition("user_id")
 
 
+def stored_by_user(ratings: DataFrame) -> DataFrame:
+    """The rating matrix by user, written once for a job that reads it several times."""
+    return materialize(by_user(latest_ratings(ratings)))
+
+
 def rebase_ids(matrix: DataFrame) -> DataFrame:
     """Attach 0-based matrix positions; public ids are never shifted."""
     return matrix.select(
@@ -105,14 +112,16 @@ def approx_rating_matrix_stats(ratings: DataFrame, rsd: float = 0.01) -> DataFra
 
     ``n_ratings`` (distinct positive records) is exact; users, movies and
     (user, movie) pairs are HyperLogLog++ estimates with relative standard
-    deviation ``rsd``, merged across partitions without shuffling the ids.
+    deviation ``rsd``, merged across partitions without shuffling the ids. Sketches
+    take repeated records as they come; only the exact count removes them, in an
+    aggregate of its own, so that no sketch is shuffled per record.
     """
     pos = ratings.where(F.col("rating") > 0)
-    return pos.agg(
-        F.count_distinct("seq").alias("n_ratings"),
+    exact = pos.agg(F.count_distinct("seq").alias("n_ratings"))
+    return exact.join(pos.agg(
         F.approx_count_distinct("user_id", rsd).alias("n_users"),
         F.approx_count_distinct("movie_id", rsd).alias("n_movies"),
-        F.approx_count_distinct(F.struct("user_id", "movie_id"), rsd).alias("n_pairs"))
+        F.approx_count_distinct(F.struct("user_id", "movie_id"), rsd).alias("n_pairs")))
 
 
 def user_profiles(matrix: DataFrame) -> DataFrame:

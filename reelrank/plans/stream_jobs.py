@@ -3,7 +3,8 @@
 Each job streams the table's Parquet files from the folder (the file
 source picks up files as they land), processes everything available with
 checkpointed progress, and returns the resulting table read back as a
-batch DataFrame.
+batch DataFrame. A job that is given the ``run_dir`` of an earlier run goes on
+where that run stopped; without one it starts anew.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
 STREAM_RATINGS_INGEST_SQL = "SELECT DISTINCT user_id, movie_id, rating, ts, seq, loaded_at FROM ratings"
 
 
-def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The rating log streamed into a table, each record (seq) exactly once."""
-    out = new_run_dir(spark, "stream_ratings_ingest")
+    out = run_dir or new_run_dir(spark, "stream_ratings_ingest")
     path = sj.ingest_ratings(_stream(spark, data_dir, "ratings"), out)
     return spark.read.parquet(path).select("user_id", "movie_id", "rating", "ts", "seq", "loaded_at")
 
@@ -35,9 +36,9 @@ def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LATEST_RATINGS_SQL = LATEST_RATINGS_SQL
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Latest positive rating per (user, movie), kept current as records stream in."""
-    out = new_run_dir(spark, "stream_latest_ratings")
+    out = run_dir or new_run_dir(spark, "stream_latest_ratings")
     table = sj.upsert_latest(_stream(spark, data_dir, "ratings"), out)
     return table.current().select("user_id", "movie_id", "rating", "seq")
 
@@ -45,9 +46,9 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_USER_PROFILES_SQL = USER_PROFILES_SQL
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_profiles(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every user's profile map, rebuilt for the users each batch changes."""
-    out = new_run_dir(spark, "stream_user_profiles")
+    out = run_dir or new_run_dir(spark, "stream_user_profiles")
     table = sj.upsert_profiles(_stream(spark, data_dir, "ratings"), out)
     return table.current().select("user_id", "profile", "n_ratings")
 
@@ -55,9 +56,9 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RATING_MATRIX_STATS_SQL = RATING_MATRIX_STATS_SQL
 
 
-def stream_rating_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_matrix_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Matrix size figures, published after every batch; the latest figures are returned."""
-    out = new_run_dir(spark, "stream_rating_matrix_stats")
+    out = run_dir or new_run_dir(spark, "stream_rating_matrix_stats")
     table = sj.publish_stats(_stream(spark, data_dir, "ratings"), out)
     return table.current().select("n_ratings", "n_users", "n_movies", "user_dim", "movie_dim")
 
@@ -65,9 +66,9 @@ def stream_rating_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RATING_LINES_INGEST_SQL = INGEST_RATING_FILES_SQL
 
 
-def stream_rating_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_lines_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Incoming rating lines parsed per batch; bad lines quarantined; repeats ignored."""
-    out = new_run_dir(spark, "stream_rating_lines_ingest")
+    out = run_dir or new_run_dir(spark, "stream_rating_lines_ingest")
     good, _ = sj.ingest_lines(_stream(spark, data_dir, "rating_lines"), out)
     return spark.read.parquet(good).select("file_name", "line_no", "user_id", "movie_id",
                                            "rating", "ts")
@@ -76,9 +77,9 @@ def stream_rating_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_UPSERT_RATINGS_SQL = UPSERT_RATINGS_SQL
 
 
-def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The rating log, then streamed rating files merged in: latest positive rating per pair."""
-    out = new_run_dir(spark, "stream_upsert_ratings")
+    out = run_dir or new_run_dir(spark, "stream_upsert_ratings")
     table = sj.upsert_files(tables.ratings(spark, data_dir),
                             _stream(spark, data_dir, "rating_lines"), out)
     return table.current().select("user_id", "movie_id", "rating", "ts", "source")

@@ -30,5 +30,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     from pyspark.errors import AnalysisException
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A first write that was cut short leaves a folder without data files.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import ratings as rt
+from reelrank.sources import rating_files
 from reelrank.sources.ingest import ingest_lines as ingest_batch
 from reelrank.streaming.keyed import KeyedTable
 
@@ -143,7 +144,10 @@ def upsert_files(log: DataFrame, stream: DataFrame, out_dir: str) -> KeyedTable:
         table.append(seed)
 
     def merge(batch: DataFrame, batch_id: int):
-        _, _, new = ingest_batch(batch, spark, "stream", f"{out_dir}/lines")
+        # From the whole batch, not only its new lines: a batch that is replayed after a
+        # crash merges its rows again, which the keyed table takes for the same rows.
+        parsed = rating_files.parse_lines(rating_files.distinct_lines(batch))
+        new = rating_files.valid_ratings(parsed)
         winners = (new.where(F.col("rating") > 0)
                    .groupBy("user_id", "movie_id")
                    .agg(F.max_by(F.struct("rating", "ts", "file_name", "line_no"),
@@ -153,6 +157,7 @@ def upsert_files(log: DataFrame, stream: DataFrame, out_dir: str) -> KeyedTable:
                                     F.col("w.file_name").alias("file_name"),
                                     F.col("w.line_no").alias("line_no")).cast(order).alias("o")))
         table.append(winners)
+        ingest_batch(batch, spark, "stream", f"{out_dir}/lines")
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint/merge")
     return table
