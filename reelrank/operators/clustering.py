@@ -1,34 +1,36 @@
 """Euclidean k-means on sparse vectors in long form (id, idx, val).
 
 Points are users (a rating per movie position) or movies (scaled feature
-values). Distances use ``|x|^2 + |c|^2 - 2 x.c`` so that only positions
-stored on both sides meet in a join on ``idx``: a point never expands to
-its full width, and the work is proportional to stored entries times the
-centres sharing them.
+values). For the work against centres each point is gathered into one row, and
+one pass over these rows finds its nearest centre. Centres are bounded by k
+times the catalogue's width; they go to the tasks in blocks of bounded size.
 
-Centres are a DataFrame too (cluster, idx, val). Their number of rows is at
-most k times the width; they are broadcast only after counting.
+Centres are a DataFrame too (cluster, idx, val). Every centre has an entry of
+value 0 at position ANCHOR, so that a centre that is the zero vector is kept.
 
 The centres can come from any model:
 
 * :func:`group_centers` -- mean vector of fixed groups of points (for
   example ``id mod k``), a fully reproducible stand-in model;
 * :func:`lloyd` -- Lloyd's algorithm from the k lowest ids, fully determined;
-* :func:`fit_kmeans` -- ``pyspark.ml`` k-means with restarts.
+* :mod:`reelrank.operators.kmeans` -- random starts, many models at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.sizing import (DEFAULT_BROADCAST_ROWS, broadcast_if_small,
-                                       materialize)
+from reelrank.operators.sizing import materialize
 
 MAX_ITER = 10
 TOL = 1e-5
+ANCHOR = -1
+# Entries of centres that go to the tasks at once, and products held at once in a task.
+BLOCK_ENTRIES = 2_000_000
+CELLS = 8_000_000
 
 
 def group_centers(points: DataFrame, ids: DataFrame, cluster_of: Column) -> DataFrame:
@@ -36,15 +38,17 @@ def group_centers(points: DataFrame, ids: DataFrame, cluster_of: Column) -> Data
 
     ``ids`` lists every point (points with no stored entry count as zero
     vectors); ``cluster_of`` maps the ``id`` column to a group. Output
-    (cluster, idx, val, n_members) for positions some member stores.
+    (cluster, idx, val, n_members) for positions some member stores, and the anchor.
     """
     members = ids.select("id", cluster_of.cast("int").alias("cluster"))
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_members"))
     sums = (points.join(members, "id")
             .groupBy("cluster", "idx").agg(F.sum("val").alias("total")))
-    return (sums.join(sizes, "cluster")
-            .select("cluster", "idx", (F.col("total") / F.col("n_members")).alias("val"),
-                    "n_members"))
+    means = (sums.join(sizes, "cluster")
+             .select("cluster", "idx", (F.col("total") / F.col("n_members")).alias("val"),
+                     "n_members"))
+    return means.unionByName(sizes.select("cluster", F.lit(ANCHOR).alias("idx"),
+                                          F.lit(0.0).alias("val"), "n_members"))
 
 
 def cluster_sizes(ids: DataFrame, cluster_of: Column) -> DataFrame:
@@ -60,71 +64,90 @@ def densify_centers(centers: DataFrame, sizes: DataFrame, dim: int) -> DataFrame
             .select("cluster", "idx", F.coalesce("val", F.lit(0.0)).alias("val"), "n_members"))
 
 
-def squared_norms(vectors: DataFrame, key: str) -> DataFrame:
-    return vectors.groupBy(key).agg(F.sum(F.col("val") * F.col("val")).alias("norm2"))
-
-
-def assign(points: DataFrame, ids: DataFrame, centers: DataFrame,
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Nearest centre of every point: (id, cluster, sq_dist), ties by lower cluster.
-
-    Every point of ``ids`` is compared with every centre: the centre ids
-    (at most k) are attached to each point, and the dot products come from
-    a join of stored entries on position, so no dense vector is built.
-    """
-    centers = centers.select("cluster", "idx", "val")
-    c_norm = materialize(squared_norms(centers, "cluster"))
-    clusters = sorted(r[0] for r in c_norm.select("cluster").collect())
-    if not clusters:
-        return ids.select("id", F.lit(None).cast("int").alias("cluster"),
-                          F.lit(None).cast("double").alias("sq_dist")).limit(0)
-    c_side = broadcast_if_small(centers, centers.count(), max_broadcast_rows)
-    dots = (points.join(c_side.withColumnRenamed("val", "cval"), "idx")
-            .groupBy("id", "cluster").agg(F.sum(F.col("val") * F.col("cval")).alias("dot")))
-    p_norm = squared_norms(points, "id").withColumnRenamed("norm2", "p_norm2")
-    cands = ids.select("id", F.explode(F.array(*[F.lit(c) for c in clusters])).alias("cluster"))
-    dist = (cands.join(p_norm, "id", "left")
-            .join(F.broadcast(c_norm.withColumnRenamed("norm2", "c_norm2")), "cluster")
-            .join(dots, ["id", "cluster"], "left")
-            .select("id", "cluster",
-                    (F.coalesce("p_norm2", F.lit(0.0)) + F.col("c_norm2")
-                     - 2 * F.coalesce("dot", F.lit(0.0))).alias("sq_dist")))
-    best = F.min(F.struct("sq_dist", "cluster"))
-    return (dist.groupBy("id").agg(best.alias("b"))
-            .select("id", F.col("b.cluster").cast("int").alias("cluster"),
-                    F.col("b.sq_dist").alias("sq_dist")))
-
-
-def assign_per_model(points: DataFrame, ids: DataFrame, centers: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def point_rows(points: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per point of ``ids``: (id, idx, val) with its entries as arrays, by position."""
+    entries = points.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("idx", "val"))).alias("e"))
+    rows = ids.select("id").join(entries, "id", "left")
+    return rows.select("id", F.coalesce("e.idx", F.array().cast("array<int>")).alias("idx"),
+                       F.coalesce("e.val", F.array().cast("array<double>")).alias("val"))
+
+
+def _blocks(centers: DataFrame):
+    """Centres as (keys, positions, dense matrix), a bounded number of entries at a time."""
+    sizes = centers.groupBy("model", "cluster").count().orderBy("model", "cluster").collect()
+    start, held = 0, 0
+    for i, row in enumerate([*sizes, None]):
+        if start < i and (row is None or held + row["count"] > BLOCK_ENTRIES):
+            first, last = sizes[start], sizes[i - 1]
+            key = F.struct("model", "cluster")
+            part = centers.where(key.between(F.struct(F.lit(first.model), F.lit(first.cluster)),
+                                             F.struct(F.lit(last.model), F.lit(last.cluster)))).toPandas()
+            keys = np.array([(r.model, r.cluster) for r in sizes[start:i]])
+            columns, at = np.unique(part.idx.to_numpy(), return_inverse=True)
+            place = {(r.model, r.cluster): j for j, r in enumerate(sizes[start:i])}
+            matrix = np.zeros((len(columns), len(keys)))
+            matrix[at, [place[k] for k in zip(part.model, part.cluster)]] = part.val
+            yield keys, columns, matrix
+            start, held = i, 0
+        held += row["count"] if row else 0
+
+
+def assign_per_model(points: DataFrame, ids: DataFrame, centers: DataFrame) -> DataFrame:
     """Nearest centre of every point under each of several models at once.
 
-    ``centers`` is (model, cluster, idx, val). One join on position serves
-    every model, so a sweep over k reads the points once instead of once per
-    k. Output (model, id, cluster, sq_dist), ties by lower cluster.
+    ``centers`` is (model, cluster, idx, val) with integer keys. Each point is read once
+    per block of centres and yields one row per model: (model, id, cluster, sq_dist),
+    ties by lower cluster.
     """
-    centers = centers.select("model", "cluster", "idx", "val")
-    c_norm = materialize(centers.groupBy("model", "cluster")
-                         .agg(F.sum(F.col("val") * F.col("val")).alias("c_norm2")))
-    keys = sorted((r[0], r[1]) for r in c_norm.select("model", "cluster").collect())
-    c_side = broadcast_if_small(centers, centers.count(), max_broadcast_rows)
-    dots = (points.join(c_side.withColumnRenamed("val", "cval"), "idx")
-            .groupBy("id", "model", "cluster")
-            .agg(F.sum(F.col("val") * F.col("cval")).alias("dot")))
-    p_norm = squared_norms(points, "id").withColumnRenamed("norm2", "p_norm2")
-    pairs = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("cluster"))
-                      for m, c in keys])
-    cands = ids.select("id", F.explode(pairs).alias("mc")).select("id", "mc.model", "mc.cluster")
-    dist = (cands.join(p_norm, "id", "left")
-            .join(F.broadcast(c_norm), ["model", "cluster"])
-            .join(dots, ["id", "model", "cluster"], "left")
-            .select("model", "id", "cluster",
-                    (F.coalesce("p_norm2", F.lit(0.0)) + F.col("c_norm2")
-                     - 2 * F.coalesce("dot", F.lit(0.0))).alias("sq_dist")))
-    best = F.min(F.struct("sq_dist", "cluster"))
-    return (dist.groupBy("model", "id").agg(best.alias("b"))
-            .select("model", "id", F.col("b.cluster").cast("int").alias("cluster"),
-                    F.col("b.sq_dist").alias("sq_dist")))
+    centers = materialize(centers.select("model", "cluster", "idx", "val"))
+    rows = point_rows(points, ids)
+    schema = f"model int, id {dict(ids.dtypes)['id']}, cluster int, sq_dist double"
+
+    def nearest(keys, columns, matrix):
+        norms = (matrix * matrix).sum(axis=0)
+        opens = np.flatnonzero(np.diff(keys[:, 0], prepend=keys[0, 0] - 1))
+
+        def run(batches):
+            for batch in batches:
+                sizes = batch.column(1).value_lengths().to_numpy()
+                step = max(1, int(CELLS / len(keys) / max(1, sizes.max(initial=1))))
+                for at in range(0, batch.num_rows, step):
+                    part = batch.slice(at, step)
+                    size = part.column(1).value_lengths().to_numpy()
+                    idx, val = part.column(1).flatten().to_numpy(), part.column(2).flatten().to_numpy()
+                    column = np.minimum(np.searchsorted(columns, idx), len(columns) - 1)
+                    shared = np.where(columns[column] == idx, val, 0.0)
+                    dots, own, some = np.zeros((len(size), len(keys))), np.zeros(len(size)), size > 0
+                    if len(idx):
+                        starts = (np.cumsum(size) - size)[some]
+                        # Summed entry by entry for every centre alike, so that equal centres tie.
+                        dots[some] = np.add.reduceat(matrix[column] * shared[:, None], starts, axis=0)
+                        own[some] = np.add.reduceat(val * val, starts)
+                    far = own[:, None] + norms[None, :] - 2 * dots
+                    for first, last in zip(opens, [*opens[1:], len(keys)]):
+                        best = far[:, first:last].argmin(axis=1)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(size), keys[first, 0], np.int32)), part.column(0),
+                             pa.array(keys[first + best, 1].astype(np.int32)),
+                             pa.array(far[np.arange(len(size)), first + best])],
+                            names=["model", "id", "cluster", "sq_dist"])
+        return run
+
+    found = [rows.mapInArrow(nearest(*block), schema) for block in _blocks(centers)]
+    if not found:
+        return ids.sparkSession.createDataFrame([], schema)
+    if len(found) == 1:
+        return found[0]
+    every = found[0]
+    for more in found[1:]:
+        every = every.unionByName(more)
+    return (every.groupBy("model", "id").agg(F.min(F.struct("sq_dist", "cluster")).alias("b"))
+            .select("model", "id", "b.cluster", "b.sq_dist"))
+
+
+def assign(points: DataFrame, ids: DataFrame, centers: DataFrame) -> DataFrame:
+    """Nearest centre of every point: (id, cluster, sq_dist), ties by lower cluster."""
+    return assign_per_model(points, ids, centers.withColumn("model", F.lit(0))).drop("model")
 
 
 def cost(assigned: DataFrame) -> DataFrame:
@@ -139,8 +162,11 @@ def initial_centers(points: DataFrame, ids: DataFrame, k: int) -> DataFrame:
     spark = points.sparkSession
     order = spark.createDataFrame([(int(i), c) for c, i in enumerate(first)],
                                   "id long, cluster int")
-    return (points.join(F.broadcast(order), "id")
-            .select("cluster", "idx", "val"))
+    return with_anchors(points.join(F.broadcast(order), "id").select("cluster", "idx", "val"), order)
+
+
+def with_anchors(centers: DataFrame, clusters: DataFrame) -> DataFrame:
+    return centers.unionByName(clusters.select("cluster", F.lit(ANCHOR).alias("idx"), F.lit(0.0).alias("val")))
 
 
 def _movement(old: DataFrame, new: DataFrame) -> float:
@@ -163,72 +189,16 @@ def lloyd(points: DataFrame, ids: DataFrame, k: int, max_iter: int = MAX_ITER,
     """
     centers = materialize(initial_centers(points, ids, k))
     for _ in range(max_iter):
-        members = assign(points, ids, centers).select("id", "cluster")
+        members = materialize(assign(points, ids, centers).select("id", "cluster"))
         sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
         moved = (points.join(members, "id").groupBy("cluster", "idx")
                  .agg(F.sum("val").alias("s"))
                  .join(sizes, "cluster")
                  .select("cluster", "idx", (F.col("s") / F.col("n")).alias("val")))
         kept = centers.join(sizes, "cluster", "left_anti")
-        new = materialize(moved.unionByName(kept))
+        new = materialize(with_anchors(moved, sizes).unionByName(kept))
         shift = _movement(centers, new)
         centers = new
         if shift <= tol * tol:
             break
     return centers
-
-
-def vector_column(points: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(id, features) with ``features`` an ML sparse vector built inside the JVM.
-
-    The struct layout (type 0 = sparse, size, indices, values) is the
-    storage form of ``VectorUDT``; passing it through JSON with the UDT in
-    the schema makes Spark build the vectors without a Python UDF.
-    """
-    from pyspark.ml.linalg import VectorUDT
-    from pyspark.sql import types as T
-
-    entries = F.sort_array(F.collect_list(F.struct("idx", "val")))
-    grouped = (ids.join(points.groupBy("id").agg(entries.alias("e")), "id", "left")
-               .select("id", F.coalesce("e", F.array().cast("array<struct<idx:int,val:double>>"))
-                       .alias("e")))
-    raw = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(width).alias("size"),
-                   F.transform("e", lambda x: x["idx"]).alias("indices"),
-                   F.transform("e", lambda x: x["val"]).alias("values"))
-    schema = T.StructType([T.StructField("features", VectorUDT())])
-    return grouped.select(
-        "id", F.from_json(F.to_json(F.struct(raw.alias("features"))), schema)["features"]
-        .alias("features"))
-
-
-def fit_kmeans(points: DataFrame, ids: DataFrame, width: int, k: int,
-               restarts: int = 10, max_iter: int = MAX_ITER, tol: float = TOL,
-               seed: int = 42) -> tuple[DataFrame, float]:
-    """Best of ``restarts`` ``pyspark.ml`` k-means fits; returns (centres, training cost).
-
-    Each restart is a distributed fit with its own seed; the one with the
-    lowest training cost wins. The winning centres come back in long form
-    (non-zero positions only).
-    """
-    from pyspark.ml.clustering import KMeans
-
-    data = vector_column(points, ids, width).persist()
-    best = None
-    try:
-        for r in range(restarts):
-            model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed + r,
-                           featuresCol="features").fit(data)
-            c = model.summary.trainingCost
-            if best is None or c < best[1]:
-                best = (model, c)
-    finally:
-        data.unpersist()
-    model, train_cost = best
-    rows = [(c, int(i), float(v)) for c, center in enumerate(model.clusterCenters())
-            for i, v in enumerate(center) if v != 0.0]
-    spark = points.sparkSession
-    centers = spark.createDataFrame(rows, "cluster int, idx int, val double")
-    return centers, train_cost
-
-
-Trainer = Callable[[DataFrame, DataFrame, int], DataFrame]

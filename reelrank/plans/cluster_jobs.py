@@ -84,8 +84,8 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating vector of each user group (id mod 120), unrated movies as zero."""
     points, ids = _user_inputs(spark, data_dir)
     centers = cl.group_centers(points, ids, _mod(USER_K))
-    return centers.select("cluster", (F.col("idx") + 1).cast("long").alias("movie_id"),
-                          "val", "n_members")
+    return centers.where(F.col("idx") != cl.ANCHOR).select(
+        "cluster", (F.col("idx") + 1).cast("long").alias("movie_id"), "val", "n_members")
 
 
 ASSIGN_CLUSTERS_SQL = f"""WITH {_user_model_sql(USER_K)},
@@ -154,9 +154,10 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
         centers = c if centers is None else centers.unionByName(c)
     centers = materialize(centers)
     near = cl.assign_per_model(points.join(test, "id", "left_semi"), test, centers)
-    curve = (near.groupBy("model").agg(F.count(F.lit(1)).alias("n_test"),
-                                       F.sum("sq_dist").alias("cost"))
-             .select(F.col("model").cast("int").alias("k"), "n_test", "cost"))
+    costs = near.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"))
+    every_k = spark.createDataFrame([(k,) for k in USER_KS], "model int")
+    curve = every_k.join(costs, "model", "left").select(
+        F.col("model").alias("k"), F.coalesce("n", F.lit(0)).alias("n_test"), F.coalesce("cost", F.lit(0.0)).alias("cost"))
     return mark_best(curve, "cost", "k").select("k", "n_test", "cost", "is_best")
 
 
