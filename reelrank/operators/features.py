@@ -13,9 +13,13 @@ would be wrong.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.sizing import materialize
+
 
 def feature_row_reason():
     """Why a stored vector is unusable, or null when it is valid."""
@@ -125,3 +129,51 @@ def standardize(vectors: DataFrame, entries: DataFrame, stats: DataFrame, dim: i
             .select("movie_id", "idx",
                     _safe_scale(F.coalesce("val", F.lit(0.0)) - F.col("mean"), F.col("std"))
                     .alias("val")))
+
+
+def most_similar(vectors: DataFrame, n: int = 8, block: int = 20_000) -> DataFrame:
+    """The ``n`` nearest other movies of every movie by squared distance, ties by lower id.
+
+    ``vectors`` holds one row per movie: (id, idx, val) with sorted positions. All movies
+    are compared with a block of candidates at a time, so what goes to the tasks is
+    bounded; differences are squared position by position, so equal vectors are at 0.
+    """
+    vectors = materialize(vectors)
+    schema = "movie_id long, similar_movie_id long, sq_dist double"
+
+    def dense(ids_idx_val, width):
+        x = np.zeros((len(ids_idx_val), width))
+        for row, (_, idx, val) in zip(x, ids_idx_val):
+            row[idx] = val
+        return x
+
+    def near(candidates, width):
+        theirs, their_ids = dense(candidates, width), np.array([c[0] for c in candidates], np.int64)
+
+        def run(batches):
+            for batch in batches:
+                rows = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
+                found = []
+                for x, (movie, _, _) in zip(dense(rows, width), rows):
+                    far = np.zeros(len(theirs))
+                    for position in range(width):
+                        far += (theirs[:, position] - x[position]) ** 2
+                    far[their_ids == movie] = np.inf
+                    best = np.lexsort((their_ids, far))[:n] if len(far) <= n else None
+                    if best is None:
+                        some = np.flatnonzero(far <= np.partition(far, n - 1)[n - 1])
+                        best = some[np.lexsort((their_ids[some], far[some]))[:n]]
+                    found += [(movie, int(their_ids[i]), float(far[i])) for i in best if np.isfinite(far[i])]
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(
+                    (pa.int64(), pa.int64(), pa.float64()))], names=["movie_id", "similar_movie_id", "sq_dist"])
+        return run
+
+    width = int(vectors.agg(F.max(F.array_max("idx"))).first()[0] or 0) + 1
+    blocks = max(1, -(-vectors.count() // block))
+    found = vectors.sparkSession.createDataFrame([], schema)
+    for i in range(blocks):
+        part = vectors.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).collect()
+        found = found.unionByName(vectors.mapInArrow(near([(r.id, r.idx, r.val) for r in part], width), schema))
+    order = Window.partitionBy("movie_id").orderBy("sq_dist", "similar_movie_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("movie_id", "rank", "similar_movie_id", "sq_dist"))

@@ -268,60 +268,3 @@ def neighbor_distance_by_k(neighbors: DataFrame, ks: tuple[int, ...] = (2, 3, 4,
                        (F.col("total") / F.col("rank")).alias("mean")))
     best = Window.partitionBy("user_id").orderBy("mean", "k")
     return running.withColumn("is_best", F.row_number().over(best) == 1)
-
-
-def approx_nearest_neighbors(matrix: DataFrame, targets: DataFrame, k: int = DEFAULT_K,
-                             sample_buckets: int = 2, min_sampled: int = 24,
-                             pool_factor: int = 8, penalty: float = PENALTY,
-                             max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """About k nearest neighbours per target without scoring every overlapping user exactly.
-
-    1. Estimate: each target keeps a hash sample of its movies (one bucket
-       in ``sample_buckets``, topped up to ``min_sampled`` movies by hash
-       order), so only those movies meet the full matrix. A pair's overlap is
-       estimated as sampled overlap / sampling fraction of the target.
-    2. Shortlist ``pool_factor * k`` users per target by estimated distance,
-       plus the ``k + 1`` lowest ids that padding may need.
-    3. Exact: each shortlisted pair's distance from the neighbour's own
-       ratings probed against the broadcast target profile; keep the k best.
-
-    Returned distances are exact; only membership is approximate.
-    """
-    targets = targets.select("user_id").distinct()
-    profiles = prepare_profiles(target_profiles(matrix, targets), max_broadcast_rows)
-    h = F.pmod(F.xxhash64("movie_id"), F.lit(1 << 30))
-    by_hash = Window.partitionBy("user_id").orderBy(h, "movie_id")
-    per_user = Window.partitionBy("user_id")
-    kept = (profiles.withColumn("_hr", F.row_number().over(by_hash))
-            .withColumn("_n", F.count(F.lit(1)).over(per_user))
-            .where((F.pmod(h, F.lit(sample_buckets)) == 0) | (F.col("_hr") <= min_sampled))
-            .withColumn("_frac", F.count(F.lit(1)).over(per_user) / F.col("_n")))
-    kept = materialize(kept)
-    kept = broadcast_if_small(kept, kept.count(), max_broadcast_rows)
-    d = F.col("rating") - F.col("neighbor_rating")
-    est = (kept.join(_neighbour_side(matrix), "movie_id")
-           .where(F.col("user_id") != F.col("neighbor_id"))
-           .groupBy("user_id", "neighbor_id")
-           .agg(F.count(F.lit(1)).alias("n_s"), F.sum(d * d).alias("sse_s"),
-                F.max("_frac").alias("_frac"))
-           .select("user_id", "neighbor_id",
-                   (F.col("sse_s") / F.col("n_s")
-                    + F.lit(penalty) * F.col("_frac") / F.col("n_s")).alias("estimate")))
-    w = Window.partitionBy("user_id").orderBy("estimate", "neighbor_id")
-    shortlist = (est.withColumn("_r", F.row_number().over(w))
-                 .where(F.col("_r") <= pool_factor * k).select("user_id", "neighbor_id"))
-    pool = lowest_user_ids(matrix, k + 1)
-    if pool:
-        ids = F.array(*[F.lit(int(i)).cast("long") for i in pool])
-        shortlist = shortlist.unionByName(
-            targets.select("user_id", F.explode(ids).alias("neighbor_id"))
-            .where(F.col("user_id") != F.col("neighbor_id"))).distinct()
-    shortlist = materialize(shortlist)
-    pairs = broadcast_if_small(shortlist, shortlist.count(), max_broadcast_rows)
-    theirs = pairs.join(_neighbour_side(matrix), "neighbor_id")
-    exact = user_distance(theirs.join(profiles, ["user_id", "movie_id"]), penalty)
-    unshared = (shortlist.join(exact.select("user_id", "neighbor_id"),
-                               ["user_id", "neighbor_id"], "left_anti")
-                .select("user_id", "neighbor_id", F.lit(0).cast("long").alias("n_common"),
-                        F.lit(0.0).alias("mse"), F.lit(INF).alias("distance")))
-    return rank_neighbors(exact, unshared, k).select("user_id", "neighbor_id", "distance")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import split_label
 from reelrank.operators import clustering as cl
+from reelrank.operators import features as ft
 from reelrank.operators import neighbors as nb
 from reelrank.operators import ratings as rt
 from reelrank.operators.sizing import broadcast_if_small, materialize
@@ -338,3 +339,18 @@ def lloyd_kmeans_items(spark: SparkSession, data_dir: str) -> DataFrame:
     k = min(ITEM_K, ids.count())
     centers = cl.lloyd(points, ids, k)
     return cl.assign(points, ids, centers).withColumnRenamed("id", "movie_id")
+
+
+SIMILAR_MOVIES_SQL = f"""WITH {STATS_SQL},
+V AS (SELECT F.movie_id, ST.idx, coalesce(S.val, 0.0) AS val FROM F CROSS JOIN ST
+      LEFT JOIN SCALED S ON S.movie_id = F.movie_id AND S.idx = ST.idx),
+D AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, sum((a.val - b.val) * (a.val - b.val) ORDER BY a.idx) AS sq_dist
+      FROM V a JOIN V b ON a.idx = b.idx AND a.movie_id <> b.movie_id GROUP BY 1, 2)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_movie_id, sq_dist
+FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY sq_dist, similar_movie_id) AS rank FROM D) WHERE rank <= 8"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8 movies most like each movie by scaled features, nearest first."""
+    _, points, ids = _item_inputs(spark, data_dir)
+    return ft.most_similar(cl.point_rows(points, ids))

@@ -11,7 +11,8 @@ from reelrank.functions.parsing import parse_line
 from reelrank.operators import features as ft
 from reelrank.operators import neighbors as nb
 from reelrank.operators import ratings as rt
-from reelrank.plans import ingest_jobs, stream_jobs
+from reelrank.plans import ingest_jobs, model_jobs, neighbor_jobs, stream_jobs
+from reelrank.sources import rating_files
 from reelrank.streaming import jobs as sj
 
 
@@ -84,3 +85,43 @@ def test_streams_go_on_in_their_run_folder(spark, sf0001, job):
     run_dir = tempfile.mkdtemp(prefix="again-")
     first = getattr(stream_jobs, job)(spark, sf0001, run_dir).count()
     assert getattr(stream_jobs, job)(spark, sf0001, run_dir).count() == first > 0
+
+
+def test_a_large_file_is_read_in_blocks_in_line_order(spark, tmp_path):
+    lines = [f"{i % 50}::{i % 7}::{1 + i % 5}::{i}" for i in range(20_000)]
+    (tmp_path / "ratings.dat").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = rating_files.read_ratings_text(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 5
+        assert [r.ts for r in rows.orderBy("seq").collect()] == list(range(20_000))
+        latest = {(r.user_id, r.movie_id): r.ts for r in ingest_jobs.load_rating_file(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert latest == {(i % 50, i % 7): i for i in range(20_000)}
+
+
+def test_similar_movies_rank_equal_vectors_first(spark):
+    rows = [(1, [0], [1.0]), (2, [], []), (3, [0], [1.0]), (4, [0, 2], [1.0, 2.0]), (5, [], []), (6, [0], [1.0])]
+    found = ft.most_similar(spark.createDataFrame(rows, "id long, idx array<int>, val array<double>"), 2, block=3)
+    got = {}
+    for r in found.orderBy("movie_id", "rank").collect():
+        got.setdefault(r.movie_id, []).append((r.similar_movie_id, r.sq_dist))
+    assert got == {1: [(3, 0), (6, 0)], 2: [(5, 0), (1, 1)], 3: [(1, 0), (6, 0)], 4: [(1, 4), (3, 4)], 5: [(2, 0), (1, 1)], 6: [(1, 0), (3, 0)]}
+
+
+def test_renewed_lists_mark_what_is_new(spark, sf0001):
+    run_dir = tempfile.mkdtemp(prefix="renew-")
+    first = neighbor_jobs.refresh_recommendations(spark, sf0001, run_dir)
+    expected = neighbor_jobs.recommend_top_n(spark, sf0001).select("user_id", "movie_id")
+    kept = first.where("not is_new").select("user_id", "movie_id")
+    assert first.count() > 0 and kept.exceptAll(expected).isEmpty()
+    assert first.where("is_new").select("user_id", "movie_id").intersect(expected).isEmpty()
+    again = neighbor_jobs.refresh_recommendations(spark, sf0001, run_dir)
+    assert again.exceptAll(first).isEmpty() and first.exceptAll(again).isEmpty()
+
+
+def test_recommenders_are_scored_on_the_same_ratings(spark, sf0001):
+    rows = model_jobs.compare_recommenders(spark, sf0001).collect()
+    assert [r.method for r in rows] == ["neighbours", "clusters", "factorisation"]
+    assert len({(r.n_hidden, r.n_scored) for r in rows}) == 1 and all(r.rmse > 0 for r in rows)
