@@ -186,7 +186,8 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
               .when(~on_scale, "bad_rating")
               .when(F.col("_known").isNull(), "unknown_movie")
               .when(F.col("ts") > F.unix_seconds("loaded_at"), "future_ts"))
-    return (ratings.dropDuplicates(["seq"])
-            .join(known, "movie_id", "left")
+    # Few records break a rule, so repeats are removed only among those that do.
+    return (ratings.join(known, "movie_id", "left")
             .select("seq", "user_id", "movie_id", "rating", "ts", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["seq"]))

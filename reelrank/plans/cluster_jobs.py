@@ -342,12 +342,12 @@ def lloyd_kmeans_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIMILAR_MOVIES_SQL = f"""WITH {STATS_SQL},
-V AS (SELECT F.movie_id, ST.idx, coalesce(S.val, 0.0) AS val FROM F CROSS JOIN ST
+DENSE AS (SELECT F.movie_id, ST.idx, coalesce(S.val, 0.0) AS val FROM F CROSS JOIN ST
       LEFT JOIN SCALED S ON S.movie_id = F.movie_id AND S.idx = ST.idx),
-D AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, sum((a.val - b.val) * (a.val - b.val) ORDER BY a.idx) AS sq_dist
-      FROM V a JOIN V b ON a.idx = b.idx AND a.movie_id <> b.movie_id GROUP BY 1, 2)
+GAPS AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, sum((a.val - b.val) * (a.val - b.val) ORDER BY a.idx) AS sq_dist
+      FROM DENSE a JOIN DENSE b ON a.idx = b.idx AND a.movie_id <> b.movie_id GROUP BY 1, 2)
 SELECT movie_id, CAST(rank AS INTEGER) AS rank, similar_movie_id, sq_dist
-FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY sq_dist, similar_movie_id) AS rank FROM D) WHERE rank <= 8"""
+FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY sq_dist, similar_movie_id) AS rank FROM GAPS) WHERE rank <= 8"""
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

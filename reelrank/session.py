@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and written tables.
 
-    ``spark.checkpoint.dir`` names it on a cluster. When it is unset, the
-    SQL warehouse directory is used, which a cluster also configures on
-    shared storage.
+    ``spark.checkpoint.dir`` names it, and a cluster must set it. In local mode
+    the SQL warehouse directory serves when it is unset.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import split_label
-from reelrank.sources import catalog, rating_files
+from reelrank.sources import catalog, rating_files, tables
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -89,3 +89,9 @@ def test_libsvm_round_trip(spark):
            for r in read_libsvm_features(spark, folder).collect()}
     assert got == {1: ([1, 3], [1.0, 7.0]), 2: ([1, 2, 3], [1.0, 2.0, 7.0]),
                    4: ([1, 2, 3], [9.0, 8.0, 7.0])}
+
+
+def test_a_table_without_a_declared_column_fails(spark, tmp_path):
+    spark.range(3).withColumnRenamed("id", "movie_id").write.parquet(str(tmp_path / "movies.parquet"))
+    with pytest.raises(ValueError, match="genres, title"):
+        tables.movies(spark, str(tmp_path))
