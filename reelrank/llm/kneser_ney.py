@@ -28,6 +28,7 @@ import uuid
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyarrow import fs
@@ -259,19 +260,37 @@ def estimate(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
 # --- Scoring -----------------------------------------------------------------------------------
 
+def sorted_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and where each key is among them; by hashing, since repeats are many."""
+    codes, distinct = pd.factorize(keys)
+    order = np.argsort(distinct)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return distinct[order], rank[codes]
+
+
+def _looked_up(keys: np.ndarray, model: SortedFiles) -> tuple[np.ndarray, np.ndarray]:
+    """``model.find`` for keys in any order."""
+    if np.all(keys[1:] >= keys[:-1]):
+        return model.find(keys)
+    distinct, back = sorted_distinct(keys)
+    there, values = model.find(distinct)
+    return there[back], values[:, back]
+
+
 def log_probabilities(packed: np.ndarray, model: SortedFiles, order: int = ORDER) -> np.ndarray:
     """log10 probability of the last byte of each of the ascending, distinct runs."""
     total, open_ = np.zeros(len(packed)), np.arange(len(packed))
     for k in range(order, 0, -1):
         tail = packed[open_] & ((1 << 8 * k) - 1)
-        for_keys, back = np.unique(np.concatenate([key_of(tail, k), key_of(tail >> 8, k - 1)]), return_inverse=True)
-        there, values = model.find(for_keys)
-        run, context = back[:len(tail)], back[len(tail):]
-        hit = there[run] & (values[0][run] <= 0)
-        total[open_] += np.where(hit, values[0][run], values[1][context])
-        open_ = open_[~hit]
+        there, values = _looked_up(key_of(tail, k), model)
+        hit = there & (values[0] <= 0)
+        total[open_[hit]] += values[0][hit]
+        open_, tail = open_[~hit], tail[~hit]
         if not len(open_):
             return total
+        # Only runs that were never seen need their context's weight.
+        total[open_] += _looked_up(key_of(tail >> 8, k - 1), model)[1][1]
     total[open_] -= np.log10(256)
     return total
 
@@ -292,14 +311,13 @@ def score(docs: DataFrame, model: list, words: list, id_col: str = "doc_id", tex
         def run(slices):
             for keys, texts in slices:
                 split = [words_of(text) for text in texts]
-                packed, back = np.unique(runs([as_bytes(w) for w in split], order), return_inverse=True)
+                packed, back = sorted_distinct(runs([as_bytes(w) for w in split], order))
                 by_byte = log_probabilities(packed, byte_runs, order)[back]
                 tokens = [token for w in split for token in (*w, END)]
-                place: dict[bytes, int] = {}
-                of_token = np.array([place.setdefault(token, len(place)) for token in tokens])
-                hashed = word_keys(list(place))
+                of_token, distinct = pd.factorize(np.array(tokens, object))
+                hashed = word_keys(distinct.tolist())
                 by_key = np.argsort(hashed)
-                counts = np.zeros(len(place))
+                counts = np.zeros(len(distinct))
                 millions, rest = vocabulary.find(hashed[by_key])[1].astype(np.float64)
                 counts[by_key] = millions * 1e6 + rest
                 n_tokens = np.array([len(w) + 1 for w in split])
