@@ -31,7 +31,7 @@ WORD = r"\p{Lu}[\p{Ll}']++(?:-\p{Lu}\p{Ll}++)?"
 # Kind and pattern; where two could match at one place, the first does.
 PATTERNS = [
     ("mail", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"),
-    ("secret", r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"),
+    ("secret", r"(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"),
     ("account", r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"),
     ("address", r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)"),
     ("number", r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])"
@@ -52,6 +52,18 @@ SYLLABLES = {"latin": "bar den fel gor han jel kam lin mor nes pel ros sal tor v
              "cyrillic": "бар вел гор дан жел кор лин мар нов пет рос сав тих фед чер юр".split()}
 
 
+def findings(text: Column) -> Column:
+    """All personal data in a text, in order.
+
+    Every pattern asks for a digit, an at sign or a form of address, and most texts
+    hold none of them, so that they are passed over without trying the patterns.
+    """
+    possible = text.rlike("[0-9@]")
+    for title in f"{MEN}|{WOMEN}".split("|"):
+        possible = possible | F.contains(text, F.lit(title))
+    return F.when(possible, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+
+
 # Session setting that holds the key. Surrogates drawn without it can be found out by trying values.
 KEY_SETTING = "spark.reelrank.privacyKey"
 
@@ -143,7 +155,7 @@ def _format(found: Column, new: Column) -> Column:
 
 def redrawn(docs: DataFrame, text_col: str, key: str) -> DataFrame:
     """Units that need another attempt than the first, with its number."""
-    entity = F.explode(F.regexp_extract_all(F.col(text_col), F.lit(ENTITY), F.lit(0)))
+    entity = F.explode(findings(F.col(text_col)))
     values = docs.select(entity.alias("found")).distinct().select(F.explode(units(F.col("found"))).alias("unit")).distinct()
     values = stored(values.withColumn("attempt", F.lit(0)), "values")
     kind = F.substring_index("unit", ":", 1)
@@ -160,13 +172,13 @@ def redrawn(docs: DataFrame, text_col: str, key: str) -> DataFrame:
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and ``replaced``, how many findings."""
-    text, pattern = F.col(text_col), F.lit(ENTITY)
+    text = F.col(text_col)
     again = redrawn(docs, text_col, key)
     n_again = again.count()
     attempts = F.create_map().cast("map<string,int>")
     rows = docs
     if n_again:
-        listed = docs.select(id_col, F.explode(F.regexp_extract_all(text, pattern, F.lit(0))).alias("found"))
+        listed = docs.select(id_col, F.explode(findings(text)).alias("found"))
         listed = listed.select(id_col, F.explode(units(F.col("found"))).alias("unit")).join(
             broadcast_if_small(again, n_again), "unit").distinct()
         maps = stored(listed.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("unit", "attempt"))).alias("_attempts")), "attempts")
@@ -177,11 +189,11 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
         new = F.transform(units(found), lambda u: surrogate(u, F.coalesce(F.element_at(attempts, u), F.lit(0)), key))
         return bind(new, lambda n: _format(found, n))
 
-    def rewritten(findings: Column) -> Column:
+    def rewritten(found: Column) -> Column:
         gaps = F.split(text, ENTITY, -1)
-        joined = F.array_join(F.flatten(F.zip_with(gaps, F.transform(findings, renewed), lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
-        return F.struct(F.when(F.size(findings) > 0, joined).otherwise(text).alias("text"), F.size(findings).alias("n"))
+        joined = F.array_join(F.flatten(F.zip_with(gaps, F.transform(found, renewed), lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
+        return F.struct(F.when(F.size(found) > 0, joined).otherwise(text).alias("text"), F.size(found).alias("n"))
 
-    result = rows.withColumn("_new", bind(F.regexp_extract_all(text, pattern, F.lit(0)), rewritten))
+    result = rows.withColumn("_new", bind(findings(text), rewritten))
     kept = [F.col("_new.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "replaced"]
     return result.select(*kept, F.when(text.isNull(), 0).otherwise(F.col("_new.n")).alias("replaced"))
