@@ -75,9 +75,7 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(fold(10) != 0)
     counts = stored(kneser_ney.count_words(training), "word_counts")
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = kneser_ney.write_sorted(kneser_ney.estimate(kneser_ney.count_runs(training)), "key",
-                                    ["logp", "backoff"], "byte_runs")
-    scored = kneser_ney.score(docs, model, kneser_ney.write_words(counts))
+    scored = kneser_ney.score(docs, kneser_ney.fit(training), kneser_ney.write_words(counts))
     return scored.select(
         "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("known_logs") - F.col("n_tokens") * F.lit(math.log10(total + 0.1 * (distinct + 1)))).alias("base_score"),

@@ -1,22 +1,21 @@
-"""Interpolated modified Kneser-Ney language model over runs of bytes.
+"""Interpolated modified Kneser-Ney language model over words.
 
-A text is read as its words (A-Z lower-cased), each followed by one space, and one end
-mark. The model predicts each of these bytes from the ORDER - 1 bytes before it. So no
-word is unknown, context reaches across words, and the model's size follows the variety of
-letter runs, not that of word pairs, most of which occur once.
+A text is read as its white-space separated words (A-Z lower-cased) and one end mark.
+The model predicts each of these tokens from the ORDER - 1 tokens before it.
 
-Spark counts the runs of full length; each task adds up its own first. Lower orders
-count in how many different contexts a run was seen (Kneser-Ney), and three discounts per
-order come from the counts of counts (modified). Each run's interpolated probability and
-each context's back-off weight are worked out by joins, one order after another.
+Spark counts the runs of ORDER tokens. Lower orders count in how many different contexts
+a run was seen (Kneser-Ney), and three discounts per order come from the counts of counts
+(modified). Runs and contexts are only grouped and summed, never joined: the orders are
+interpolated when a text is scored, from the runs' discounted counts and the contexts' sums.
 
 The finished model is a set of files in the shared folder, each a sorted array of keys
-(the run's bytes and length in one 64-bit integer) and an array of values for a range of
-keys. Workers map these files into memory and look runs up by binary search, so a worker
-holds only the pages it touches. The same kind of file holds the word counts.
+and an array of values for a range of keys. A key is a 64-bit hash of a run. Workers map
+these files into memory and look runs up by binary search, so a worker holds only the
+pages it touches. The same kind of file holds the word counts.
 
-Null texts count as empty: they hold the end mark alone. Repeated rows count as often as
-they occur. A model fitted on no text gives each byte 1/256.
+Words never seen in training share one place in the vocabulary. Null texts count as empty:
+they hold the end mark alone. Repeated rows count as often as they occur. A model fitted on
+no text knows only that one place, and gives it probability 1.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ import os
 import tempfile
 import uuid
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,10 +40,13 @@ from reelrank.llm.batches import map_texts
 from reelrank.llm.stored import stored
 from reelrank.session import new_run_dir
 
-ORDER = 7
-END = b"\n"
+ORDER = 3
+# Tokens before a text's first word and after its last; no word holds white space.
+START, END = b" ", b"\n"
 # Distinct items a task counts before it hands its sums on.
 HELD = 1_500_000
+# How far a run's key is turned for each further word; odd, so that no two places are alike.
+TURN = 21
 
 
 def words_of(text: str) -> list[bytes]:
@@ -51,19 +54,34 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
-def as_bytes(words: list[bytes]) -> bytes:
-    """What the model reads; it takes a zero byte, which stands for no text, as byte 1."""
-    return b" ".join([*words, END]).replace(b"\0", b"\1")
+def word_keys(words: list[bytes]) -> np.ndarray:
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(w) for w in words], np.uint64).view(np.int64)
+
 
+def runs(texts: list[list[bytes]], order: int = ORDER) -> list[np.ndarray]:
+    """Keys of the ``order`` words that end at each token of the texts, one array for each place."""
+    pad = [START] * (order - 1)
+    codes, distinct = pd.factorize(np.array([token for words in texts for token in (*pad, *words, END)], object))
+    keys = word_keys(distinct.tolist())[codes]
+    ends = np.flatnonzero(keys != word_keys([START])[0])
+    return [keys[ends - back] for back in range(order - 1, -1, -1)]
 
-def runs(texts: list[bytes], order: int = ORDER) -> np.ndarray:
-    """Packed runs of ``order`` bytes that end at each byte; zeros stand before a text's start."""
-    pad = bytes(order - 1)
-    codes = np.frombuffer(pad + pad.join(texts), np.uint8).astype(np.int64)
-    packed = codes[:len(codes) - order + 1].copy()
-    for i in range(1, order):
-        packed = packed << 8 | codes[i:len(codes) - order + 1 + i]
-    return packed[packed & 255 != 0]
+
+def run_key(words: list[np.ndarray]) -> np.ndarray:
+    """One key for each run, given the keys of its words."""
+    key = words[0].view(np.uint64)
+    for word in words[1:]:
+        key = (key << np.uint64(TURN) | key >> np.uint64(64 - TURN)) ^ word.view(np.uint64)
+    return key.view(np.int64)
+
+
+def run_key_column(words: list[str]) -> Column:
+    """``run_key`` as a column expression."""
+    key = F.col(words[0])
+    for word in words[1:]:
+        key = F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN)).bitwiseXOR(F.col(word))
+    return key
 
 
 # --- Files of sorted keys ----------------------------------------------------------------
@@ -176,11 +194,6 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(w) for w in words], np.uint64).view(np.int64)
-
-
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """How often each word occurs, keyed by a 64-bit hash; the end of a text is a word, too."""
     def items(texts):
@@ -193,10 +206,28 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return _counted(docs, text_col, items)
 
 
+def places(order: int) -> list[str]:
+    """Columns with the words of a run."""
+    return [f"word_{i}" for i in range(order)]
+
+
 def count_runs(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
-    """How often each run of ``order`` bytes occurs."""
-    return _counted(docs, text_col, lambda texts: np.unique(
-        runs([as_bytes(words_of(t)) for t in texts], order), return_counts=True))
+    """How often each run of ``order`` tokens occurs: the keys of its words, and ``n``."""
+    names = places(order)
+    out = T.StructType([T.StructField(name, T.LongType()) for name in (*names, "n")])
+
+    def start():
+        def run(slices):
+            for _, texts in slices:
+                words = runs([words_of(text) for text in texts], order)
+                codes, distinct = pd.factorize(run_key(words))
+                first = np.empty(len(distinct), np.int64)
+                first[codes[::-1]] = np.arange(len(codes))[::-1]
+                yield dict(zip(names, (word[first] for word in words))) | {"n": np.bincount(codes)}
+        return run
+
+    parts = map_texts(docs.select(F.lit(0).alias("_"), text_col), "_", text_col, out, start)
+    return parts.groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def write_words(counts: DataFrame) -> list[tuple[str, int, int]]:
@@ -220,42 +251,34 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i - (i + 1) * y * row[i] / row[i - 1], 0.05), i - 0.05) for i in range(1, 4)]
 
 
-def key_of(packed, order: int):
-    """Runs of different lengths in one key space."""
-    return packed + (order << 56)
-
-
-def estimate(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """Key, ``logp`` of each run and ``backoff`` of each context, both as log10.
-
-    ``counts`` holds the packed runs of full length (``key``) and their counts (``n``).
-    """
-    levels = {order: stored(counts.select("key", "n"), "runs")}
-    for k in range(order - 1, 0, -1):
-        tail = F.col("key").bitwiseAND(F.lit((1 << 8 * k) - 1))
-        levels[k] = stored(levels[k + 1].groupBy(tail.alias("key")).agg(F.count("*").alias("n")), "runs")
-    found, lower = None, None
-    for k in range(1, order + 1):
-        by = _discounts(levels[k])
-        rows = levels[k].withColumn("context", F.shiftright("key", 8))
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum(_discount(F.col("n"), by)).alias("freed"))
-        rows = rows.join(contexts, "context")
-        own = F.greatest(F.col("n") - _discount(F.col("n"), by), F.lit(0.0)) / F.col("total")
-        if lower is None:
-            rows = rows.select("key", (own + F.col("freed") / F.col("total") / 256).alias("p"))
-        else:
-            rows = rows.withColumn("tail", F.col("key").bitwiseAND(F.lit((1 << 8 * (k - 1)) - 1)))
-            rows = rows.join(lower.select(F.col("key").alias("tail"), F.col("p").alias("q")), "tail")
-            rows = rows.select("key", (own + F.col("freed") / F.col("total") * F.col("q")).alias("p"))
-        lower = stored(rows, "level")
-        part = lower.select(key_of(F.col("key"), k).alias("key"), F.log10("p").alias("logp"), F.lit(None).cast("double").alias("backoff"))
-        weights = contexts.select(key_of(F.col("context"), k - 1).alias("key"), F.lit(None).cast("double").alias("logp"),
-                                  F.log10(F.col("freed") / F.col("total")).alias("backoff"))
-        part = part.unionByName(weights)
-        found = part if found is None else found.unionByName(part)
-    # A key that is only a context is no run: its probability is marked by a value above 0.
-    return found.groupBy("key").agg(F.coalesce(F.max("logp"), F.lit(1.0)).alias("logp"),
-                                    F.coalesce(F.max("backoff"), F.lit(0.0)).alias("backoff"))
+class Model(NamedTuple):
+    """Files with the discounted count of each run, and with the sum of counts and of discounts
+    of each context; then these sums for the empty context, and the number of distinct words."""
+
+    runs: list[tuple[str, int, int]]
+    contexts: list[tuple[str, int, int]]
+    total: float
+    freed: float
+    distinct: int
+
+
+def fit(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
+    """Model of the texts; runs of all orders are kept, however rare."""
+    rows, words = stored(count_runs(docs, text_col, order), "runs"), places(order)
+    kept, contexts = [], []
+    while True:
+        discount = _discount(F.col("n"), _discounts(rows))
+        kept.append(rows.select(run_key_column(words).alias("key"), (F.col("n") - discount).alias("n")))
+        sums = F.sum("n").alias("total"), F.sum(discount).alias("freed")
+        if len(words) == 1:
+            total, freed, distinct = rows.agg(*sums, F.count("*")).first()
+            break
+        contexts.append(rows.groupBy(run_key_column(words[:-1]).alias("key")).agg(*sums))
+        words = words[1:]
+        rows = stored(rows.groupBy(*words).agg(F.count("*").alias("n")), "runs")
+    return Model(write_sorted(functools.reduce(DataFrame.unionByName, kept), "key", ["n"], "run_counts"),
+                 write_sorted(functools.reduce(DataFrame.unionByName, contexts), "key", ["total", "freed"], "contexts")
+                 if contexts else [], total or 0, freed or 0, distinct)
 
 
 # --- Scoring -----------------------------------------------------------------------------------
@@ -269,33 +292,25 @@ def sorted_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], rank[codes]
 
 
-def _looked_up(keys: np.ndarray, model: SortedFiles) -> tuple[np.ndarray, np.ndarray]:
-    """``model.find`` for keys in any order."""
-    if np.all(keys[1:] >= keys[:-1]):
-        return model.find(keys)
+def _looked_up(keys: np.ndarray, files: SortedFiles) -> np.ndarray:
+    """Values of keys in any order, 0 where a key is missing."""
     distinct, back = sorted_distinct(keys)
-    there, values = model.find(distinct)
-    return there[back], values[:, back]
-
-
-def log_probabilities(packed: np.ndarray, model: SortedFiles, order: int = ORDER) -> np.ndarray:
-    """log10 probability of the last byte of each of the ascending, distinct runs."""
-    total, open_ = np.zeros(len(packed)), np.arange(len(packed))
-    for k in range(order, 0, -1):
-        tail = packed[open_] & ((1 << 8 * k) - 1)
-        there, values = _looked_up(key_of(tail, k), model)
-        hit = there & (values[0] <= 0)
-        total[open_[hit]] += values[0][hit]
-        open_, tail = open_[~hit], tail[~hit]
-        if not len(open_):
-            return total
-        # Only runs that were never seen need their context's weight.
-        total[open_] += _looked_up(key_of(tail >> 8, k - 1), model)[1][1]
-    total[open_] -= np.log10(256)
-    return total
-
-
-def score(docs: DataFrame, model: list, words: list, id_col: str = "doc_id", text_col: str = "text",
+    return files.find(distinct)[1].astype(np.float64)[:, back]
+
+
+def probabilities(words: list[np.ndarray], model: Model) -> np.ndarray:
+    """Probability of the last word of each run after the words before it."""
+    counts, contexts = SortedFiles(model.runs, 1), SortedFiles(model.contexts, 2)
+    found = np.full(len(words[0]), 1 / (model.distinct + 1))
+    for k in range(1, len(words) + 1):
+        own = _looked_up(run_key(words[-k:]), counts)[0]
+        total, freed = _looked_up(run_key(words[-k:-1]), contexts) if k > 1 else np.full((2, len(own)), [[model.total], [model.freed]])
+        # After a context that was never seen, the shorter one decides alone.
+        found = np.where(total > 0, (own + freed * found) / np.maximum(total, 1), found)
+    return found
+
+
+def score(docs: DataFrame, model: Model, words: list, id_col: str = "doc_id", text_col: str = "text",
           order: int = ORDER) -> DataFrame:
     """Per row: ``n_tokens`` (words and the end), ``n_known`` of them seen in training,
     ``known_logs``, the sum of log10(count + 0.1) over all tokens, and ``score``, the
@@ -306,27 +321,20 @@ def score(docs: DataFrame, model: list, words: list, id_col: str = "doc_id", tex
                         T.StructField("score", T.DoubleType())])
 
     def start():
-        byte_runs, vocabulary = SortedFiles(model, 2), SortedFiles(words, 2)
+        vocabulary = SortedFiles(words, 2)
 
         def run(slices):
             for keys, texts in slices:
                 split = [words_of(text) for text in texts]
-                packed, back = sorted_distinct(runs([as_bytes(w) for w in split], order))
-                by_byte = log_probabilities(packed, byte_runs, order)[back]
-                tokens = [token for w in split for token in (*w, END)]
-                of_token, distinct = pd.factorize(np.array(tokens, object))
-                hashed = word_keys(distinct.tolist())
-                by_key = np.argsort(hashed)
-                counts = np.zeros(len(distinct))
-                millions, rest = vocabulary.find(hashed[by_key])[1].astype(np.float64)
-                counts[by_key] = millions * 1e6 + rest
+                found = runs(split, order)
+                millions, rest = _looked_up(found[-1], vocabulary)
+                counts = millions * 1e6 + rest
                 n_tokens = np.array([len(w) + 1 for w in split])
                 first = np.cumsum(n_tokens) - n_tokens
-                sizes = np.array([len(as_bytes(w)) for w in split])
                 yield {id_col: keys, "n_tokens": n_tokens,
-                       "n_known": np.add.reduceat((counts > 0).astype(np.int64)[of_token], first),
-                       "known_logs": np.add.reduceat(np.log10(counts + 0.1)[of_token], first),
-                       "score": np.add.reduceat(by_byte, np.cumsum(sizes) - sizes)}
+                       "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
+                       "known_logs": np.add.reduceat(np.log10(counts + 0.1), first),
+                       "score": np.add.reduceat(np.log10(probabilities(found, model)), first)}
         return run
 
     return map_texts(docs, id_col, text_col, out, start)

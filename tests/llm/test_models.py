@@ -19,22 +19,36 @@ def model(spark):
     words = ["alpha", "beta", "gamma", "delta"]
     texts = [" ".join(words[(i + j) % 4] for j in range(rng.randint(1, 30))) for i in range(200)] + [None, "", "Alpha\x00 É"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, score string")
-    files = kn.write_sorted(kn.estimate(kn.count_runs(docs, order=4), 4), "key", ["logp", "backoff"], "model")
-    return docs, files, kn.write_words(kn.count_words(docs))
+    return docs, kn.fit(docs), kn.write_words(kn.count_words(docs))
 
 
-def test_probabilities_of_all_next_bytes_sum_to_one(model):
-    files = kn.SortedFiles(model[1], 2)
-    for context in (b"\0\0\0", b"alp", b"a b", b"zzz", b"ta "):
-        start = int.from_bytes(context, "big") << 8
-        packed = np.arange(start, start + 256)
-        assert math.isclose((10 ** kn.log_probabilities(packed, files, 4)).sum(), 1, abs_tol=1e-4)
+def test_probabilities_of_all_next_words_sum_to_one(model):
+    words = kn.word_keys([b"alpha", b"beta", b"gamma", b"delta", b"alpha\0", "é".encode(), kn.END, b"never seen"])
+    words[5] = kn.word_keys(kn.words_of("É"))[0]
+    for context in ([kn.START, kn.START], [b"alpha", b"beta"], [b"beta", b"alpha"], [b"zzz", b"alpha"], [b"zzz", b"zzz"]):
+        before = [np.full(len(words), key) for key in kn.word_keys(context)]
+        assert math.isclose(kn.probabilities([*before, words], model[1]).sum(), 1, abs_tol=1e-5)
+
+
+def test_context_reaches_across_long_words(spark):
+    texts = ["strawberries considered delicious", "thunderstorms considered dangerous"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(0, texts[0]), (1, "strawberries considered dangerous")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in kn.score(asked, kn.fit(docs), kn.write_words(kn.count_words(docs))).collect()}
+    assert scores[0] > scores[1] + 1
+
+
+def test_model_of_no_text(spark):
+    docs = spark.createDataFrame([(0, "any words")], "doc_id long, text string")
+    none = docs.limit(0)
+    row = kn.score(docs, kn.fit(none), kn.write_words(kn.count_words(none))).first()
+    assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
 
 
 def test_scores_counts_and_order(model):
     docs, files, words = model
     more = docs.sparkSession.createDataFrame([(900, "alpha beta gamma delta"), (901, "ahpla ateb ammag atled")], "doc_id long, text string")
-    rows = {r.doc_id: r for r in kn.score(docs.select("doc_id", "text").unionByName(more), files, words, order=4).collect()}
+    rows = {r.doc_id: r for r in kn.score(docs.select("doc_id", "text").unionByName(more), files, words).collect()}
     assert rows[900].score > rows[901].score + 5
     assert (rows[900].n_tokens, rows[900].n_known, rows[901].n_known) == (5, 5, 1)
     assert (rows[200].n_tokens, rows[201].n_tokens) == (1, 1)
