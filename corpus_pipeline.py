@@ -29,9 +29,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, or in no way like the languages learnt from the others."""
-    found = language.predict(docs, language.prototypes(docs))
-    return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") == 0)))
+    """Drop documents without letters, or too unlike the languages learnt from all documents."""
+    found = stored(language.predict(docs, language.prototypes(docs)), "languages")
+    return without(docs, language.unlike_all(found))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,10 @@ from reelrank.llm.batches import map_texts
 WIDTH = 1024
 UNKNOWN = "und"
 SEED = 11
+# Unrelated profiles have cosines around 0 with a deviation of 1 / sqrt(WIDTH); four of them are hardly ever passed.
+CHANCE = 4 / WIDTH ** 0.5
+# Texts of so many characters are judged by what is usual for their language.
+LONG = 100
 # Distinct letters whose vectors a worker keeps.
 LETTERS_KEPT = 20_000
 
@@ -119,9 +123,9 @@ def prototypes(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
 
 def predict(docs: DataFrame, known: dict[str, np.ndarray], id_col: str = "doc_id",
             text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score``, the cosine with that language, 0 at least."""
-    out = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType),
-                        T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    """``id_col``, ``lang_pred``, ``score``, the cosine with that language, 0 at least, and the text's ``length``."""
+    out = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("lang_pred", T.StringType()),
+                        T.StructField("score", T.DoubleType()), T.StructField("length", T.LongType())])
     langs = sorted(known)
     matrix = np.stack([known[x] for x in langs]) if langs else np.zeros((0, WIDTH))
 
@@ -138,7 +142,19 @@ def predict(docs: DataFrame, known: dict[str, np.ndarray], id_col: str = "doc_id
         def run(slices):
             for keys, texts in slices:
                 found = [judge(text) for text in texts]
-                yield {id_col: keys, "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
+                yield {id_col: keys, "lang_pred": [x[0] for x in found], "score": [x[1] for x in found],
+                       "length": [len(text) for text in texts]}
         return run
 
     return map_texts(docs, id_col, text_col, out, start)
+
+
+def unlike_all(found: DataFrame) -> DataFrame:
+    """Rows of ``predict`` whose text is in none of the known languages.
+
+    A text must score above CHANCE. A long one must also reach a quarter of the median
+    score of the long texts in its language; short texts score low even if they are clean.
+    """
+    usual = found.where(F.col("length") >= LONG).groupBy("lang_pred").agg(F.percentile_approx("score", 0.5).alias("usual"))
+    least = F.when(F.col("length") >= LONG, F.greatest(F.col("usual") / 4, F.lit(CHANCE))).otherwise(CHANCE)
+    return found.join(F.broadcast(usual), "lang_pred", "left").where(F.col("score") < least).select(found.columns)
