@@ -5,6 +5,8 @@ Alignment starts from anchors: words that occur exactly once on either side. The
 increasing run of anchors is kept, and the gaps between them are aligned in the same way,
 where words repeated elsewhere may be unique. Coverage is the share of the notice's words
 that found a partner, so a notice is recognised with words changed, added or left out.
+The words that tell a licence from others, its name, variant and version, must all be there
+with nothing between them.
 
 Each text is scanned by itself in one pass, however long it is, and a notice is found as
 often as it stands there. Null and empty texts have no findings. Of notices that overlap,
@@ -25,36 +27,54 @@ from reelrank.llm.batches import map_texts
 
 COVERAGE = 0.8
 
-# Licence and the wording by which works name or grant it.
+# Licence and the wording by which works name or grant it; braces hold the words that identify it.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "Licensed under the {MIT License}."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions: The above copyright notice and this permission notice shall be included in all "
             "copies or substantial portions of the Software."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    *((f"{short}GPL-{version}", f"This program is free software: you can redistribute it and/or modify it under the terms of "
+                                f"the {{GNU {kind}General Public License}} as published by the Free Software Foundation, either "
+                                f"{{version {version.removesuffix('.0')}}} of the License, or (at your option) any later version.")
+      for short, kind, version in (("", "", "2.0"), ("", "", "3.0"), ("L", "Lesser ", "2.1"), ("L", "Lesser ", "3.0"),
+                                   ("A", "Affero ", "3.0"))),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
 ]
+GRANTS = ("Licensed", "Released", "This work is licensed")
+NAMES = [
+    ("BSD", "BSD License"), ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("ISC", "ISC License"), ("Zlib", "zlib License"), ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("Apache-1.1", "Apache License, Version 1.1"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1"), ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"), ("EPL-1.0", "Eclipse Public License, version 1.0"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
+    # Without a version, the family is all that is known.
+    ("GPL", "GNU General Public License"), ("LGPL", "GNU Lesser General Public License"), ("AGPL", "GNU Affero General Public License"),
+    *((f"{short}-{version}", f"GNU {kind} Public License{sign} {version.removesuffix('.0')}")
+      for short, kind, versions in (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Library General", ("2.0",)),
+                                    ("LGPL", "Lesser General", ("2.1", "3.0")), ("AGPL", "Affero General", ("3.0",)))
+      for version in versions for sign in (", version", "")),
+]
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+NOTICES += [(name, f"{verb} under the {{{title}}}.") for name, title in NAMES for verb in GRANTS]
+NOTICES += [(f"CC-{short}-{version}", f"{verb} under {{{title} {version}}}.")
+            for short, long in CREATIVE_COMMONS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+            for title in (f"CC {short}", f"Creative Commons {long}") for verb in GRANTS]
 # A notice holds one of these words, and a text without any is passed over at once.
-MENTIONS = ("licensed", "license", "licence", "permission", "redistribution")
+MENTIONS = ("licensed", "released", "license", "licence", "permission", "redistribution")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+VERSION = re.compile(r"^v?(\d+(?:\.[1-9]\d*)?)(?:\.0)?$")
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -90,11 +110,38 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 def words_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words in lower case, where version 3.0 is the same as 3 and v3, and their places."""
     found = list(WORD.finditer(text))
-    return [m[0].lower() for m in found], [m.span() for m in found]
-
-
-def find(text: str, notices: list[tuple[str, list[str]]], coverage: float) -> list[tuple[str, float, int, int]]:
+    return [VERSION.sub(r"\1", m[0].lower()) for m in found], [m.span() for m in found]
+
+
+def read_notice(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """Words of a notice, and from where to where its identifying words reach."""
+    words, phrases = [], []
+    for i, part in enumerate(re.split("[{}]", text)):
+        more = words_of(part)[0]
+        if i % 2:
+            phrases.append((len(words), len(words) + len(more)))
+        words += more
+    return words, phrases
+
+
+def align_notice(notice: list[str], phrases: list[tuple[int, int]], words: list[str]) -> list[tuple[int, int]]:
+    """``align`` around the identifying words; nothing if these are not all there, unbroken and in order."""
+    pairs, a, b = [], 0, 0
+    for first, last in phrases:
+        size = last - first
+        at = next((k for k in range(b, len(words) - size + 1) if words[k:k + size] == notice[first:last]), None)
+        if at is None:
+            return []
+        pairs += [(a + i, b + j) for i, j in align(notice[a:first], words[b:at])]
+        pairs += [(first + i, at + i) for i in range(size)]
+        a, b = last, at + size
+    return pairs + [(a + i, b + j) for i, j in align(notice[a:], words[b:])]
+
+
+def find(text: str, notices: list[tuple[str, list[str], list[tuple[int, int]]]],
+         coverage: float) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, first character, end) of every notice in a text."""
     low = text.lower()
     if not any(word in low for word in MENTIONS):
@@ -105,12 +152,12 @@ def find(text: str, notices: list[tuple[str, list[str]]], coverage: float) -> li
         if word not in MENTIONS or at < done:
             continue
         best = None
-        for name, notice in notices:
+        for name, notice, phrases in notices:
             if word not in notice:
                 continue
             place, size = notice.index(word), len(notice)
             start = max(done, at - place - 2 - place // 4)
-            pairs = align(notice, words[start:at + size - place + 2 + size // 4])
+            pairs = align_notice(notice, phrases, words[start:at + size - place + 2 + size // 4])
             share = len(pairs) / size
             if share >= coverage and (best is None or 2 * len(pairs) - size > best[0]):
                 best = 2 * len(pairs) - size, name, share, start + pairs[0][1], start + pairs[-1][1]
@@ -127,7 +174,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notice
     out = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("license", T.StringType()),
                         T.StructField("coverage", T.DoubleType()), T.StructField("start", T.LongType()),
                         T.StructField("stop", T.LongType())])
-    known = [(name, words_of(text)[0]) for name, text in notices or NOTICES]
+    known = [(name, *read_notice(text)) for name, text in notices or NOTICES]
 
     def start():
         def run(slices):
