@@ -1,8 +1,10 @@
 """Replace personal data by surrogates of the same type.
 
 Found are mail addresses, phone, card and social-security numbers, IP addresses, bank
-accounts, long hexadecimal secrets, and names behind a form of address. A surrogate is
-drawn from a hash of a secret key and the value, so that
+accounts, long hexadecimal secrets, and names behind a title, with all other mentions of
+these names in the same text. Names that never follow a title in their text are not found,
+nor are names in capitals. A surrogate is drawn from a hash of a secret key and the value,
+so that
 
 - the same value gets the same surrogate everywhere, however it is spaced or capitalised
   (a surname alone matches the surname of a full name);
@@ -25,8 +27,12 @@ from reelrank.llm.order_minhash import bind
 from reelrank.llm.stored import stored
 from reelrank.operators.sizing import broadcast_if_small
 
-MEN, WOMEN = "Mr|Herr|Monsieur|Señor|Sr|господин", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
-WORD = r"\p{Lu}[\p{Ll}']++(?:-\p{Lu}\p{Ll}++)?"
+MEN = "Mr|Mister|Sir|Lord|Herrn|Herr|Monsieur|Señor|Sr|господин|Господин"
+WOMEN = "Mrs|Ms|Miss|Lady|Frau|Madame|Mademoiselle|Mme|Mlle|Señorita|Señora|Srta|Sra|госпожа|Госпожа"
+ANYONE = "Dra|Dr|Doctor|Doktor|Docteur|Professor|Professeur|Profesora|Profesor|Prof|Rev|доктор|Доктор|профессор|Профессор"
+TITLES = rf"(?:(?:{MEN}|{WOMEN}|{ANYONE})\.? )+"
+WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:['’-]?\p{Lu}\p{Ll}++)*+"
+GROUP = "[0-9a-fA-F]{1,4}"
 
 # Kind and pattern; where two could match at one place, the first does.
 PATTERNS = [
@@ -34,17 +40,23 @@ PATTERNS = [
     ("secret", r"(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"),
     ("account", r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"),
     ("address", r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)"),
+    ("net", rf"(?<![\p{{L}}\p{{N}}:.])[23fF][0-9a-fA-F]{{3}}(?:(?::{GROUP}){{7}}|(?::{GROUP}){{0,6}}::(?:{GROUP}(?::{GROUP}){{0,5}})?)(?![\p{{L}}\p{{N}}:])"),
     ("number", r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])"
                r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?![\p{L}\p{N}])"
                r"|(?<![\p{L}\p{N}-])\d{3}-\d{2,3}-\d{4}(?![\p{L}\p{N}-])"
-               r"|(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"),
-    ("name", rf"(?<![\p{{L}}\p{{N}}])(?:{MEN}|{WOMEN})\.? {WORD}(?: {WORD})?"),
+               r"|(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+               r"|(?<![\p{L}\p{N}.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\p{L}\p{N}]|[.-]\d)"
+               r"|(?<![\p{L}\p{N}.-])0\d(?:[ .-]\d{2}){4}(?![\p{L}\p{N}]|[.-]\d)"
+               r"|(?<![\p{L}\p{N}.-])0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}(?![\p{L}\p{N}]|[.-]\d)"),
+    ("name", rf"(?<![\p{{L}}\p{{N}}]){TITLES}{WORD}(?: {WORD})?"),
 ]
 ENTITY = "|".join(f"(?:{pattern})" for _, pattern in PATTERNS)
 
 GIVEN = {
     ("man", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Martin Oscar Paul Simon Victor".split(),
     ("woman", "latin"): "Alice Bella Clara Diana Emma Flora Helen Irene Julia Laura Marie Nora Olivia Rosa Vera".split(),
+    ("person", "latin"): "Alexis Ariel Jamie Jordan Kim Morgan Quinn Robin Sascha Taylor".split(),
+    ("person", "cyrillic"): "Валя Женя Паша Саша Слава Шура".split(),
     ("man", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Игорь Кирилл Максим Олег".split(),
     ("woman", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Ирина Лариса Мария Ольга".split(),
 }
@@ -53,13 +65,13 @@ SYLLABLES = {"latin": "bar den fel gor han jel kam lin mor nes pel ros sal tor v
 
 
 def findings(text: Column) -> Column:
-    """All personal data in a text, in order.
+    """All personal data in a text, in order, but for names without a title.
 
-    Every pattern asks for a digit, an at sign or a form of address, and most texts
+    Every pattern asks for a digit, an at sign or a title, and most texts
     hold none of them, so that they are passed over without trying the patterns.
     """
     possible = text.rlike("[0-9@]")
-    for title in f"{MEN}|{WOMEN}".split("|"):
+    for title in f"{MEN}|{WOMEN}|{ANYONE}".split("|"):
         possible = possible | F.contains(text, F.lit(title))
     return F.when(possible, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
@@ -93,17 +105,38 @@ def _letters_for(value: Column, digest: Column) -> Column:
                                     .when(c.rlike(r"\d"), _pick(numbers, digest, i)).otherwise(c)), "")
 
 
+def name_words(found: Column) -> Column:
+    """Words of a name without its titles."""
+    return F.split(F.regexp_replace(found, f"^{TITLES}", ""), " ")
+
+
+def people(found: Column) -> Column:
+    """Each word of the names among a text's findings, as ``written``, with its ``unit``."""
+    names = F.filter(found, lambda f: f.rlike(f"^{TITLES}"))
+    return F.flatten(F.transform(names, lambda f: F.zip_with(
+        name_words(f), units(f), lambda word, unit: F.struct(word.alias("written"), unit.alias("unit")))))
+
+
+def with_mentions(known: Column) -> Column:
+    """Pattern of all personal data in a text, given its ``people``; these may lack a title elsewhere."""
+    names = F.array_join(F.array_distinct(F.transform(known, lambda p: p["written"])), "|")
+    bare = F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), names, F.lit(")(?: (?:"), names, F.lit(r"))?(?![\p{L}\p{N}])"))
+    return F.when(F.size(known) > 0, F.concat(F.lit(ENTITY), bare)).otherwise(ENTITY)
+
+
 def units(found: Column) -> Column:
     """What a finding stands for, free of format: one ``kind:value``, or one for each part of a name."""
-    words = F.split(found, " ")
-    gender = F.when(found.rlike(rf"^(?:{MEN})\.? "), "man").otherwise("woman")
+    words = name_words(found)
+    title = F.regexp_extract(found, f"^{TITLES}", 0)
+    gender = F.when(title.rlike(rf"\b(?:{MEN})\b"), "man").when(title.rlike(rf"\b(?:{WOMEN})\b"), "woman").otherwise("person")
     surname = F.concat(F.lit("surname:"), F.lower(F.element_at(words, -1)))
-    name = F.when(F.size(words) > 2, F.array(F.concat(gender, F.lit(":"), F.lower(F.get(words, 1))), surname)).otherwise(F.array(surname))
+    name = F.when(F.size(words) > 1, F.array(F.concat(gender, F.lit(":"), F.lower(F.get(words, 0))), surname)).otherwise(F.array(surname))
     is_a = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS}
     return (F.when(is_a["mail"], F.array(F.concat(F.lit("mail:"), F.lower(found))))
             .when(is_a["secret"], F.array(F.concat(F.lit("secret:"), F.lower(found))))
             .when(is_a["account"], F.array(F.concat(F.lit("account:"), F.lower(F.replace(found, F.lit(" "), F.lit(""))))))
             .when(is_a["address"], F.array(F.concat(F.lit("address:"), found)))
+            .when(is_a["net"], F.array(F.concat(F.lit("net:"), F.lower(found))))
             .when(is_a["number"], F.array(F.concat(F.lit("number:"), _digits(found))))
             .otherwise(name))
 
@@ -123,6 +156,7 @@ def surrogate(unit: Column, attempt: Column, key: str) -> Column:
         surname = F.when(script == "latin", _joined(SYLLABLES["latin"], digest, length)
                          ).otherwise(_joined(SYLLABLES["cyrillic"], digest, length))
         found = (F.when(kind == "mail", mail).when(kind == "address", address)
+                 .when(kind == "net", F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, 4 * i + 1, 4) for i in range(6))))
                  .when(kind == "secret", F.substring(F.repeat(digest, 1 + F.length(value) / 64), F.lit(1), F.length(value)))
                  .when(kind == "account", F.concat(F.left(value, F.lit(2)), _letters_for(F.substring(value, F.lit(3), F.length(value)), digest)))
                  .when(kind == "number", _letters_for(value, digest))
@@ -144,13 +178,12 @@ def _format(found: Column, new: Column) -> Column:
         return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(signs), F.substring(
             first, F.length(F.regexp_replace(F.left(value, i + 1), f"(?!{signs}).", "")), F.lit(1))).otherwise(c)), "")
 
-    words = F.split(found, " ")
     is_a = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS}
     whole = F.when(F.upper(found) == found, F.upper(first)).otherwise(first)
-    return (F.when(is_a["mail"] | is_a["secret"] | is_a["address"], whole)
+    return (F.when(is_a["mail"] | is_a["secret"] | is_a["address"] | is_a["net"], whole)
             .when(is_a["account"], F.upper(poured(found, "[A-Z0-9]")))
             .when(is_a["number"], poured(found, r"\d"))
-            .otherwise(F.concat_ws(" ", F.get(words, 0), F.array_join(F.transform(new, lambda w: F.initcap(w)), " "))))
+            .otherwise(F.concat(F.regexp_extract(found, f"^{TITLES}", 0), F.array_join(F.transform(new, lambda w: F.initcap(w)), " "))))
 
 
 def redrawn(docs: DataFrame, text_col: str, key: str) -> DataFrame:
@@ -185,15 +218,24 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
         rows = docs.join(broadcast_if_small(maps, maps.count(), 100_000), id_col, "left")
         attempts = F.coalesce(F.col("_attempts"), attempts)
 
-    def renewed(found: Column) -> Column:
-        new = F.transform(units(found), lambda u: surrogate(u, F.coalesce(F.element_at(attempts, u), F.lit(0)), key))
+    def renewed(found: Column, known: Column) -> Column:
+        mention = ~found.rlike(f"[0-9@]|^{TITLES}")
+        named = F.transform(F.split(found, " "), lambda w: F.get(F.filter(known, lambda p: p["written"] == w), 0)["unit"])
+        new = F.transform(F.when(mention, named).otherwise(units(found)),
+                          lambda u: surrogate(u, F.coalesce(F.element_at(attempts, u), F.lit(0)), key))
         return bind(new, lambda n: _format(found, n))
 
-    def rewritten(found: Column) -> Column:
-        gaps = F.split(text, ENTITY, -1)
-        joined = F.array_join(F.flatten(F.zip_with(gaps, F.transform(found, renewed), lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
+    def rewritten(found: Column, known: Column) -> Column:
+        gaps = F.split(text, with_mentions(known), -1)
+        new = F.transform(found, lambda f: renewed(f, known))
+        joined = F.array_join(F.flatten(F.zip_with(gaps, new, lambda g, s: F.array(g, F.coalesce(s, F.lit(""))))), "")
         return F.struct(F.when(F.size(found) > 0, joined).otherwise(text).alias("text"), F.size(found).alias("n"))
 
-    result = rows.withColumn("_new", bind(findings(text), rewritten))
+    def completed(found: Column) -> Column:
+        return bind(people(found), lambda known: bind(
+            F.when(F.size(known) > 0, F.regexp_extract_all(text, with_mentions(known), F.lit(0))).otherwise(found),
+            lambda every: rewritten(every, known)))
+
+    result = rows.withColumn("_new", bind(findings(text), completed))
     kept = [F.col("_new.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "replaced"]
     return result.select(*kept, F.when(text.isNull(), 0).otherwise(F.col("_new.n")).alias("replaced"))
