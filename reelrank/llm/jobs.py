@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import (bpe, kneser_ney, language, licenses, order_minhash, packing, pivot_search,
-                          privacy, quality, simhash)
+                          privacy, quality, repeats, simhash)
 from reelrank.llm.batches import tokenizer_file
 from reelrank.llm.stored import stored
 
@@ -106,3 +106,11 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                         order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                         order_minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages that also stand elsewhere are gone."""
+    found = repeats.without_repeats(read(spark, data_dir, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
