@@ -96,20 +96,18 @@ def lowest_user_ids(matrix: DataFrame, n: int) -> list[int]:
             .orderBy("user_id").limit(n).collect()]
 
 
-def padding_candidates(targets: DataFrame, distances: DataFrame,
+def padding_candidates(targets: DataFrame, overlapping: DataFrame,
                        pool: list[int]) -> DataFrame:
     """Non-overlapping users that may fill places after the overlapping ones.
 
     With ties broken by lower id, the padding of a target always lies within
-    the ``k + 1`` lowest user ids, so ``pool`` is bounded by k.
+    the ``k + 1`` lowest user ids, so ``pool`` is bounded by k. ``overlapping``
+    holds every pair of a target and a pool user who share a rated movie.
     """
-    if not pool:
-        return distances.limit(0)
-    ids = F.array(*[F.lit(int(i)).cast("long") for i in pool])
+    ids = F.array(*[F.lit(int(i)).cast("long") for i in pool]).cast("array<long>")
     return (targets.select("user_id", F.explode(ids).alias("neighbor_id"))
             .where(F.col("user_id") != F.col("neighbor_id"))
-            .join(distances.select("user_id", "neighbor_id"),
-                  ["user_id", "neighbor_id"], "left_anti")
+            .join(overlapping, ["user_id", "neighbor_id"], "left_anti")
             .select("user_id", "neighbor_id",
                     F.lit(0).cast("long").alias("n_common"),
                     F.lit(0.0).alias("mse"),
@@ -140,12 +138,15 @@ def nearest_neighbors(matrix: DataFrame, targets: DataFrame, k: int = DEFAULT_K,
     if profiles is None:
         profiles = target_profiles(matrix, targets)
     side = prepare_profiles(profiles, max_broadcast_rows)
-    # Written once: ranking and the padding anti-join both read the distances.
-    dist = materialize(user_distance(co_ratings(side, matrix), penalty))
-    pad = padding_candidates(targets, dist, lowest_user_ids(matrix, k + 1))
-    return rank_neighbors(dist, pad, k).select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
-        "n_common", "mse", "distance", "n_neighbors")
+    pool = lowest_user_ids(matrix, k + 1)
+    overlapping = (co_ratings(side, matrix.where(F.col("user_id").isin(pool)))
+                   .select("user_id", "neighbor_id").distinct())
+    # Ranked as they are computed: only the k nearest of each target are ever written.
+    return materialize(rank_neighbors(
+        user_distance(co_ratings(side, matrix), penalty),
+        padding_candidates(targets, overlapping, pool), k).select(
+            "user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
+            "n_common", "mse", "distance", "n_neighbors"))
 
 
 def neighbor_candidates(matrix: DataFrame, targets: DataFrame,
