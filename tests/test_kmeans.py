@@ -32,6 +32,15 @@ def test_best_restart_finds_planted_clusters(spark):
     assert fits[10].cost == pytest.approx(0, abs=1e-9)
 
 
+def test_single_model_finds_planted_clusters(spark):
+    points, ids = planted(spark)
+    rows = cl.point_rows(points.withColumn("idx", F.col("idx") * 1000), ids.where("id > 0"))
+    centers, columns, cost = km.best_model(rows, 3)
+    assert columns.tolist() == [0, 1000, 2000] and cost < 5
+    assert sorted(centers.round().astype(int).tolist()) == [[0, 0, 9], [0, 9, 0], [9, 0, 0]]
+    assert km.best_model(rows.limit(0), 3)[0].shape == (0, 0)
+
+
 def test_curve_picks_the_planted_k(spark):
     points, ids = planted(spark, 200)
     grid = model_jobs.cv_grid(model_jobs.PointSet("planted", points, ids), [1, 2, 3], 5)
