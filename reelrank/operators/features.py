@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.sizing import materialize
+from reelrank.operators.blocks import best_partners
 
 
 def feature_row_reason():
@@ -131,49 +131,43 @@ def standardize(vectors: DataFrame, entries: DataFrame, stats: DataFrame, dim: i
                     .alias("val")))
 
 
-def most_similar(vectors: DataFrame, n: int = 8, block: int = 20_000) -> DataFrame:
+def most_similar(vectors: DataFrame, n: int = 8) -> DataFrame:
     """The ``n`` nearest other movies of every movie by squared distance, ties by lower id.
 
-    ``vectors`` holds one row per movie: (id, idx, val) with sorted positions. All movies
-    are compared with a block of candidates at a time, so what goes to the tasks is
-    bounded; differences are squared position by position, so equal vectors are at 0.
+    ``vectors`` holds one row per movie: (id, idx, val). Differences are squared position by
+    position, so equal vectors are at 0 and a distance is the same from both sides.
     """
-    vectors = materialize(vectors)
-    schema = "movie_id long, similar_movie_id long, sq_dist double"
+    width = int(vectors.agg(F.max(F.array_max("idx"))).first()[0] or 0) + 1
 
-    def dense(ids_idx_val, width):
-        x = np.zeros((len(ids_idx_val), width))
-        for row, (_, idx, val) in zip(x, ids_idx_val):
+    def dense(block: pa.Table) -> np.ndarray:
+        x = np.zeros((block.num_rows, width))
+        for row, idx, val in zip(x, block["idx"].to_pylist(), block["val"].to_pylist()):
             row[idx] = val
         return x
 
-    def near(candidates, width):
-        theirs, their_ids = dense(candidates, width), np.array([c[0] for c in candidates], np.int64)
-
-        def run(batches):
-            for batch in batches:
-                rows = list(zip(*(batch.column(i).to_pylist() for i in range(3))))
-                found = []
-                for x, (movie, _, _) in zip(dense(rows, width), rows):
-                    far = np.zeros(len(theirs))
-                    for position in range(width):
-                        far += (theirs[:, position] - x[position]) ** 2
-                    far[their_ids == movie] = np.inf
-                    best = np.lexsort((their_ids, far))[:n] if len(far) <= n else None
-                    if best is None:
-                        some = np.flatnonzero(far <= np.partition(far, n - 1)[n - 1])
-                        best = some[np.lexsort((their_ids[some], far[some]))[:n]]
-                    found += [(movie, int(their_ids[i]), float(far[i])) for i in best if np.isfinite(far[i])]
-                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(
-                    (pa.int64(), pa.int64(), pa.float64()))], names=["movie_id", "similar_movie_id", "sq_dist"])
-        return run
+    def far(mine: pa.Table, theirs: pa.Table) -> np.ndarray:
+        a, b = dense(mine), dense(theirs)
+        total = np.where(mine["id"].to_numpy()[:, None] == theirs["id"].to_numpy(), np.inf, 0.0)
+        for position in range(width):
+            total += (a[:, position, None] - b[:, position]) ** 2
+        return total
 
-    width = int(vectors.agg(F.max(F.array_max("idx"))).first()[0] or 0) + 1
-    blocks = max(1, -(-vectors.count() // block))
-    found = vectors.sparkSession.createDataFrame([], schema)
-    for i in range(blocks):
-        part = vectors.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).collect()
-        found = found.unionByName(vectors.mapInArrow(near([(r.id, r.idx, r.val) for r in part], width), schema))
-    order = Window.partitionBy("movie_id").orderBy("sq_dist", "similar_movie_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("movie_id", "rank", "similar_movie_id", "sq_dist"))
+    return best_partners(vectors, vectors, n, far).select(
+        F.col("id").alias("movie_id"), "rank", F.col("partner_id").alias("similar_movie_id"), F.col("cost").alias("sq_dist"))
+
+
+def movie_features(catalog: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Feature vectors of all movies: a flag for each genre, release year, number of raters and mean rating.
+
+    ``catalog`` is the cleaned catalogue. Genres come first, in alphabetical order; the list of
+    genres is as short as the catalogue's vocabulary. What is missing or zero has no entry.
+    """
+    genres = sorted(r[0] for r in catalog.select(F.explode("genres")).distinct().collect())
+    rated = matrix.groupBy("movie_id").agg(F.count("*").cast("double").alias("raters"), F.avg("rating").alias("mean"))
+    names = F.array(*map(F.lit, genres)).cast("array<string>")
+    flags = F.transform(F.sort_array(F.array_distinct(F.coalesce("genres", F.array().cast("array<string>")))),
+                        lambda g: F.struct(F.array_position(names, g).cast("int").alias("idx"), F.lit(1.0).alias("val")))
+    rest = [F.struct(F.lit(len(genres) + i).alias("idx"), F.col(c).cast("double").alias("val")) for i, c in enumerate(("year", "raters", "mean"), 1)]
+    entries = F.filter(F.concat(flags, F.array(*rest)), lambda e: e["val"] != 0)
+    found = catalog.join(rated, "movie_id", "left").select("movie_id", F.array_sort(entries).alias("e"))
+    return found.select("movie_id", F.col("e.idx").alias("feature_idx"), F.col("e.val").alias("feature_val"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import features as ft
+from reelrank.operators import ratings as rt
 from reelrank.operators import splits as sp
-from reelrank.plans.ingest_jobs import VALID_VECTORS_SQL
-from reelrank.plans.sql import split_sql
-from reelrank.sources import tables
+from reelrank.plans.ingest_jobs import LOAD_MOVIE_CATALOG_SQL, VALID_VECTORS_SQL
+from reelrank.plans.sql import MATRIX_SQL, split_sql
+from reelrank.session import new_run_dir
+from reelrank.sources import catalog, tables
+from reelrank.sources.libsvm import read_libsvm_features, write_libsvm_features
 
 
 class FeatureSet:
@@ -101,3 +104,24 @@ def training_folds(ids: DataFrame, key: str, n_folds: int) -> DataFrame:
 def contiguous_folds_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten contiguous folds of the training movies by ascending id; the remainder trains."""
     return training_folds(FeatureSet(spark, data_dir).ids(), "movie_id", 10)
+
+
+BUILD_MOVIE_FEATURES_SQL = f"""WITH C AS ({LOAD_MOVIE_CATALOG_SQL}), R AS ({MATRIX_SQL}),
+G AS (SELECT genre, row_number() OVER (ORDER BY genre) AS idx FROM (SELECT DISTINCT unnest(genres) AS genre FROM C)),
+N AS (SELECT count(*) AS g FROM G),
+S AS (SELECT movie_id, count(*) AS raters, avg(rating) AS mean FROM R GROUP BY 1),
+E AS (SELECT DISTINCT movie_id, idx, 1.0::DOUBLE AS val FROM (SELECT movie_id, unnest(genres) AS genre FROM C) JOIN G USING (genre)
+      UNION ALL SELECT movie_id, g + 1, year FROM C, N WHERE year <> 0
+      UNION ALL SELECT movie_id, g + 2, raters FROM S, N UNION ALL SELECT movie_id, g + 3, mean FROM S, N)
+SELECT movie_id, coalesce(list(CAST(idx AS INTEGER) ORDER BY idx) FILTER (WHERE idx IS NOT NULL), []) AS feature_idx,
+       coalesce(list(val ORDER BY idx) FILTER (WHERE idx IS NOT NULL), []) AS feature_val
+FROM C LEFT JOIN E USING (movie_id) GROUP BY 1"""
+
+
+def build_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie feature vectors from the catalogue and the ratings, written as LIBSVM text and read back."""
+    catalogue = catalog.clean_catalog(tables.movies(spark, data_dir))
+    found = ft.movie_features(catalogue, rt.latest_ratings(tables.ratings(spark, data_dir)))
+    path = new_run_dir(spark, "build_movie_features") + "/features.txt"
+    write_libsvm_features(found, path)
+    return read_libsvm_features(spark, path)

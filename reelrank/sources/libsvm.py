@@ -34,3 +34,9 @@ def read_libsvm_features(spark: SparkSession, path: str, num_features: int | Non
                             lambda i: i.isNotNull())).alias("feature_idx"),
         F.when(F.col("v.type") == 0, F.col("v.values"))
         .otherwise(F.filter(dense, lambda x: x != 0)).alias("feature_val"))
+
+
+def write_libsvm_features(vectors: DataFrame, path: str) -> None:
+    """Write (movie_id, feature_idx 1-based, feature_val) as one line per movie."""
+    entries = F.zip_with("feature_idx", "feature_val", lambda i, v: F.concat_ws(":", i.cast("string"), v.cast("string")))
+    vectors.select(F.concat_ws(" ", F.col("movie_id").cast("string"), entries).alias("value")).write.text(path)
