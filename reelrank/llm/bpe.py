@@ -35,8 +35,9 @@ SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
 # What a text with a run of white space holds at least one of.
 RUNS = ("  ", " \n", "\n ", "\n\n", *"\t\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
         "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
-# Distinct words whose ids a worker remembers before it starts over.
-WORD_MEMORY = 1_000_000
+# Distinct words, and pairs of tokens, that a worker remembers before it starts over; the longest such word.
+WORD_MEMORY = PAIR_MEMORY = 1_000_000
+WORD_CHARS = 64
 
 
 class Vocabulary:
@@ -150,7 +151,8 @@ class WordIds(dict):
             ids = self[first[1:]] + b"".join(map(self.part, rest))
         else:
             ids = self.part(first) + b"".join(map(self.part, rest))
-        self[word] = ids
+        if len(word) <= WORD_CHARS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -161,6 +163,8 @@ class WordIds(dict):
         """
         if len(self) > WORD_MEMORY:
             self.clear()
+        if len(self.vocabulary.apart) > PAIR_MEMORY:
+            self.vocabulary.apart.clear()
         if any(run in text for run in RUNS):
             return b"".join(map(self.part, self.find(text)))
         first, *words = text.split(" ")
@@ -191,7 +195,8 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids in ``ids_col`` stand for. Null ids give null."""
+    """Add ``decoded``, the bytes that the ids in ``ids_col`` stand for, in place of any such column. Null ids give null."""
+    encoded = encoded.drop("decoded")
     out = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def run(batches):

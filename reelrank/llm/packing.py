@@ -7,11 +7,14 @@ window of one onto the emptiest of the other, until one near-equal partition is
 left. If its fullest window exceeds the capacity, the window count rises by one
 and the group is partitioned anew.
 
-Each task streams its documents into groups worth ``group_windows`` windows and
-packs each group by itself, so nothing is shuffled and memory is bounded by one
-group. Documents stay whole if they fit a window, but for the last twentieth of a group,
-which is cut into fine pieces so that the windows come out almost equal. A group's last
-document is cut where the group is full; its rest opens the next group.
+Swaps between the fullest or emptiest window and the others even them out further.
+
+Each task streams its documents into groups worth ``group_windows`` windows and packs each
+group by itself, so nothing is shuffled and memory is bounded by one group. Documents are
+first spread whole over a few windows more than their tokens need. Then the emptiest of these
+are given up, and their documents are cut to fill the room in the others, so that every
+window of a full group is full. A document longer than a window fills windows of its own. A
+group's last document is cut where the group is full; its rest opens the next group.
 
 A null or empty text yields one piece that holds only the end id. Repeated rows
 are packed as often as they occur. An empty table yields an empty result. Columns
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import struct
 
@@ -35,13 +39,13 @@ from reelrank.llm.batches import map_texts
 WINDOW = 4096
 END_ID = 2
 GROUP_WINDOWS = 128
-# The last documents of a group are cut into fine pieces, which even the windows out.
-FINE_PIECE = 32
-FINE_FROM = 0.95
-# Tokens left free per window of a full group, so that near-equal windows fit.
-SLACK = 8
-# Distinct words whose ids a task remembers before it starts over.
+# One window more for each SPARE, so that whole documents fit and the cut ones come in useful lengths.
+SPARE = 25
+# Pieces of a window that are looked at for a swap.
+SWAPPED = 12
+# Distinct words whose ids a task remembers before it starts over, and the longest of them.
 WORD_MEMORY = 1_000_000
+WORD_CHARS = 64
 # Letters below this one have a single composed form and a lower case of their own.
 LATIN_END = "\u0250"
 
@@ -83,14 +87,63 @@ def partition_kk(sizes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return of_item, np.bincount(of_item, weights=sizes, minlength=k).astype(np.int64)
 
 
-def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Window of each item, with as few near-equal windows as hold them all."""
-    k = max(1, -(-int(sizes.sum()) // capacity))
+def evened(sizes: np.ndarray, window: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Swap up to two pieces for up to one, as long as that brings the fullest or emptiest window closer to the rest."""
+    window, totals, sign, stuck = window.copy(), totals.copy(), 1, 0
+    none = np.zeros(len(totals), np.int64)
+    while stuck < 2:
+        end = int((sign * totals).argmax())
+        mine, others = np.flatnonzero(window == end)[:SWAPPED].tolist(), np.flatnonzero(window != end)
+        sets = [(), *((item,) for item in mine), *itertools.combinations(mine, 2)]
+        home = np.append(window[others], np.arange(len(totals)))
+        given = np.array([sizes[list(items)].sum() for items in sets], np.int64)[:, None] - np.append(sizes[others], none)
+        worst = np.maximum(sign * (totals[end] - given), sign * (totals[home] + given))
+        worst[:, home == end] = sign * totals[end]
+        i, j = divmod(int(worst.argmin()), len(home))
+        if worst[i, j] >= sign * totals[end]:
+            sign, stuck = -sign, stuck + 1
+            continue
+        window[list(sets[i])] = home[j]
+        if j < len(others):
+            window[others[j]] = end
+        totals[end] -= given[i, j]
+        totals[home[j]] += given[i, j]
+        stuck = 0
+    return window, totals
+
+
+def fill_windows(sizes: np.ndarray, capacity: int, windows: int = 1) -> np.ndarray:
+    """Window of each item, with as few near-equal windows (``windows`` at least) as hold them all."""
+    k = max(windows, -(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
     while True:
-        of_item, totals = partition_kk(sizes, k)
+        of_item, totals = evened(sizes, *partition_kk(sizes, k))
         if totals.max() <= capacity:
             return of_item
-        k += 1
+        k = max(k + 1, k * int(totals.max()) // capacity)
+
+
+def cut_to_fit(sizes: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
+    """Parts (item, start, size, window) of all items, in no more windows than their sum needs."""
+    needed = -(-int(sizes.sum()) // capacity)
+    of_item = fill_windows(sizes, capacity, needed + needed // SPARE)
+    totals = np.bincount(of_item, weights=sizes).astype(np.int64)
+    fullest = np.argsort(-totals, kind="stable")
+    number = np.empty(len(totals), np.int64)
+    number[fullest] = np.arange(len(totals))
+    of_item, room = number[of_item], capacity - totals[fullest[:needed]]
+    parts = [(i, 0, int(sizes[i]), int(of_item[i])) for i in np.flatnonzero(of_item < needed)]
+    window = len(room) - 1
+    for i in np.flatnonzero(of_item >= needed).tolist():
+        at = 0
+        while at < sizes[i]:
+            if not room[window]:
+                window -= 1
+                continue
+            size = int(min(sizes[i] - at, room[window]))
+            parts.append((i, at, size, window))
+            room[window] -= size
+            at += size
+    return parts
 
 
 class WordIds(dict):
@@ -124,7 +177,9 @@ class WordIds(dict):
         return struct.pack(f"<{len(found)}I", *found)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode_word(word)
+        ids = self._encode_word(word)
+        if len(word) <= WORD_CHARS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -141,8 +196,7 @@ def word_ids(path: str) -> WordIds:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-         window: int = WINDOW, end_id: int = END_ID, group_windows: int = GROUP_WINDOWS,
-         fine_piece: int = FINE_PIECE) -> DataFrame:
+         window: int = WINDOW, end_id: int = END_ID, group_windows: int = GROUP_WINDOWS) -> DataFrame:
     """One row per piece of a document, placed in a window.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
@@ -155,7 +209,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         T.StructField("length", T.LongType()), T.StructField("doc_tokens", T.LongType()),
         T.StructField("sequence_id", T.LongType()), T.StructField("position", T.LongType()),
         T.StructField("ids", T.BinaryType())])
-    full = group_windows * window - SLACK * group_windows
+    full = group_windows * window
     end = np.array([end_id], "<u4").tobytes()
 
     def start():
@@ -164,17 +218,17 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
 
         def place(pieces: list[tuple]) -> dict:
             nonlocal next_id
-            sizes = np.array([len(p[3]) // 4 for p in pieces], np.int64)
-            of_item = fill_windows(sizes, window)
-            order = np.argsort(of_item, kind="stable")
-            ends = np.cumsum(sizes[order])
-            opens = np.concatenate(([True], np.diff(of_item[order]) > 0))
-            before = np.maximum.accumulate(np.where(opens, ends - sizes[order], 0))
-            kept = [pieces[i] for i in order.tolist()]
-            found = {id_col: [p[0] for p in kept], "start": [p[1] for p in kept],
-                     "length": sizes[order], "doc_tokens": [p[2] for p in kept],
-                     "sequence_id": of_item[order] + next_id,
-                     "position": ends - sizes[order] - before, "ids": [p[3] for p in kept]}
+            parts = cut_to_fit(np.array([len(p[3]) // 4 for p in pieces], np.int64), window)
+            parts.sort(key=lambda part: part[3])
+            sizes, of_item = (np.array([part[i] for part in parts], np.int64) for i in (2, 3))
+            ends = np.cumsum(sizes)
+            opens = np.concatenate(([True], np.diff(of_item) > 0))
+            before = np.maximum.accumulate(np.where(opens, ends - sizes, 0))
+            kept = [(*pieces[i][:3], pieces[i][3][4 * at:4 * (at + size)], at) for i, at, size, _ in parts]
+            found = {id_col: [p[0] for p in kept], "start": [p[1] + p[4] for p in kept],
+                     "length": sizes, "doc_tokens": [p[2] for p in kept],
+                     "sequence_id": of_item + next_id,
+                     "position": ends - sizes - before, "ids": [p[3] for p in kept]}
             next_id += int(of_item.max()) + 1
             return found
 
@@ -185,7 +239,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
                     ids = words.encode(text) + end
                     total, at = len(ids) // 4, 0
                     while at < total:
-                        size = min(window if held < FINE_FROM * full else fine_piece, total - at, full - held)
+                        size = min(window, total - at, full - held)
                         pieces.append((key, at, total, ids[4 * at:4 * (at + size)]))
                         at, held = at + size, held + size
                         if held == full:

@@ -53,6 +53,20 @@ def test_windows_are_nearly_full():
     assert totals.max() - totals.min() <= 64
 
 
+@pytest.mark.parametrize("low,high", [(50, 3000), (1500, 1501), (2100, 2101), (5, 400), (1, 9000)])
+def test_groups_fill_their_windows_with_few_short_pieces(low, high):
+    sizes = np.minimum(np.random.default_rng(2).integers(low, high, 400), 4096)
+    parts = packing.cut_to_fit(sizes, 4096)
+    totals = np.bincount([p[3] for p in parts], weights=[p[2] for p in parts])
+    assert len(totals) == -(-sizes.sum() // 4096) and totals.max() <= 4096
+    assert sum(p[2] for p in parts if p[2] <= 32 < sizes[p[0]]) < 0.01 * sizes.sum()
+    at = np.zeros(len(sizes), int)
+    for item, start, size, _ in sorted(parts):
+        assert start == at[item]
+        at[item] += size
+    assert (at == sizes).all()
+
+
 def test_window_count_rises_when_items_do_not_fit():
     window = packing.fill_windows(np.array([6, 6, 6, 2]), 10)
     assert np.bincount(window, weights=[6, 6, 6, 2]).max() <= 10
@@ -73,6 +87,24 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(docs):
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(r.decoded.decode())
 
 
+def test_remembered_words_and_pairs_are_bounded(monkeypatch):
+    monkeypatch.setattr(bpe, "WORD_MEMORY", 50)
+    monkeypatch.setattr(bpe, "PAIR_MEMORY", 50)
+    words, packed = bpe.WordIds(bpe.Vocabulary(RANKS), bpe.SPLIT), packing.WordIds(WORDS)
+    plain = [words.encode("and " + "long" * 40), words.encode("word 7 9")]
+    for i in range(300):
+        words.encode(f"word {i} {'long' * 40}{i}")
+        packed.encode(f"{'long' * 40}{i}")
+    assert len(words) < 60 and len(words.vocabulary.apart) < 1000 and not packed
+    assert [words.encode("and " + "long" * 40), words.encode("word 7 9")] == plain
+
+
+def test_decoding_replaces_an_old_column(spark):
+    docs = spark.createDataFrame([(1, "so it is")], "doc_id long, text string")
+    coded = bpe.encode(docs, RANKS).withColumn("decoded", F.lit("clash"))
+    assert bytes(bpe.decode(coded, RANKS).first().decoded) == b"so it is"
+
+
 def test_edits_and_appends_give_the_prefixes_of_the_new_text():
     vocabulary, rng = bpe.Vocabulary(RANKS), random.Random(2)
     for _ in range(200):
