@@ -12,8 +12,8 @@ k-th best score; all vectors are indexed and none that could enter a result is l
 The index is cut into partitions by pivot and distance. Queries pass over it in blocks of
 QUERY_BLOCK, so what is sent to the tasks has a fixed bound.
 
-Vectors that are null or hold null or non-finite components take no part, nor do vectors
-whose length differs from the first sampled one's. Equal scores rank by the smaller id.
+Vectors that are null, empty or hold null or non-finite components take no part. Components
+that a vector lacks beside a longer one count as 0. Equal scores rank by the smaller id.
 Repeated ids are separate candidates. Inner products are exact up to 2**53.
 """
 
@@ -40,7 +40,9 @@ def scaled(vectors: DataFrame, id_col: str, vector_col: str, factor: float = 256
     x = F.col(vector_col)
     whole = F.transform(x, lambda v: F.floor(v.cast("double") * F.lit(factor)).cast("double"))
     sound = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return vectors.where(x.isNotNull() & (F.size(x) > 0) & sound).select(F.col(id_col).alias("id"), whole.alias("v"))
+    rows = vectors.where(x.isNotNull() & (F.size(x) > 0) & sound).select(F.col(id_col).alias("id"), whole.alias("v"))
+    longest = vectors.agg(F.max(F.when(sound, F.size(x)))).first()[0] or 0
+    return rows.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("v"))))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -82,10 +84,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vect
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
     if not drawn:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = len(drawn[0].v)
-    rows = rows.where(F.size("v") == width)
-    sample_ids = np.array([r.id for r in drawn if len(r.v) == width], np.int64)
-    sample = np.array([r.v for r in drawn if len(r.v) == width])
+    sample_ids, sample = np.array([r.id for r in drawn], np.int64), np.array([r.v for r in drawn])
     longest = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, v: s + v * v))).first()[0]
     pivots = choose_pivots(lifted(sample, longest), PIVOTS)
 

@@ -71,6 +71,15 @@ def test_best_partners_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_one_vector_of_another_length_costs_no_other(spark):
+    vectors = [(i, [float(i % 7), 1.0]) for i in range(100)] + [(100, [1.0, 1.0, 1.0]), (101, [9.0])]
+    got = pivot_search.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("id") % 50 == 0, k=5)
+    whole = np.array([[256 * x for x in (v + [0, 0])[:3]] for _, v in vectors]).astype(np.int64)
+    expected = [(q, rank, i, -s) for q in (0, 50, 100) for rank, (s, i) in enumerate(
+        sorted((-int(whole[q] @ whole[i]), i) for i in range(102) if i != q)[:5], 1)]
+    assert sorted(map(tuple, got.collect())) == expected
+
+
 def test_search_in_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in pivot_search.top_k(vectors, F.col("id") == 0).collect()] == [(0, 1, 1, 131072)]
