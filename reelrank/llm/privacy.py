@@ -203,8 +203,12 @@ def redrawn(docs: DataFrame, text_col: str, key: str) -> DataFrame:
         values = stored(values.join(again, "unit", "left").select("unit", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "values")
 
 
-def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced, and ``replaced``, how many findings."""
+def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",
+                 count_col: str = "replaced") -> DataFrame:
+    """``docs`` with personal data in ``text_col`` replaced, and how many findings were, as ``count_col``.
+
+    A column of that name is left out; all others are kept.
+    """
     text = F.col(text_col)
     again = redrawn(docs, text_col, key)
     n_again = again.count()
@@ -237,5 +241,5 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
             lambda every: rewritten(every, known)))
 
     result = rows.withColumn("_new", bind(findings(text), completed))
-    kept = [F.col("_new.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "replaced"]
-    return result.select(*kept, F.when(text.isNull(), 0).otherwise(F.col("_new.n")).alias("replaced"))
+    kept = [F.col("_new.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c != count_col]
+    return result.select(*kept, F.when(text.isNull(), 0).otherwise(F.col("_new.n")).alias(count_col))

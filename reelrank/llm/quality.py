@@ -112,7 +112,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     return Rules(float(model.intercept), weights)
 
 
-def score(docs: DataFrame, rules: Rules, keep: list[str], text_col: str = "text") -> DataFrame:
-    """Columns ``keep`` and ``score``, the probability that a text has label 1."""
+def score(docs: DataFrame, rules: Rules, keep: list[str], text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Columns ``keep`` and ``score_col``, the probability that a text has label 1."""
     rows, _ = with_statistics(docs, text_col, keep)
-    return rows.select(*keep, rules.score().alias("score"))
+    return rows.select(*keep, rules.score().alias(score_col))
