@@ -25,7 +25,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the rules learnt from the labels take for bad ones."""
     rules = quality.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.score(docs, rules, docs.columns).where("score >= 0.5").select(docs.columns)
+    return quality.score(docs, rules, docs.columns, score_col="_score").where("_score >= 0.5").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    hidden = privacy.pseudonymise(docs, privacy.secret_key(spark))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    hidden = privacy.pseudonymise(docs, privacy.secret_key(spark), count_col="_replaced")
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden.select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

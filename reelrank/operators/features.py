@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.blocks import best_partners
+from reelrank.operators.blocks import BLOCK_ROWS, best_partners
 
 
 def feature_row_reason():
@@ -131,7 +131,7 @@ def standardize(vectors: DataFrame, entries: DataFrame, stats: DataFrame, dim: i
                     .alias("val")))
 
 
-def most_similar(vectors: DataFrame, n: int = 8) -> DataFrame:
+def most_similar(vectors: DataFrame, n: int = 8, block: int = BLOCK_ROWS) -> DataFrame:
     """The ``n`` nearest other movies of every movie by squared distance, ties by lower id.
 
     ``vectors`` holds one row per movie: (id, idx, val). Differences are squared position by
@@ -152,7 +152,7 @@ def most_similar(vectors: DataFrame, n: int = 8) -> DataFrame:
             total += (a[:, position, None] - b[:, position]) ** 2
         return total
 
-    return best_partners(vectors, vectors, n, far).select(
+    return best_partners(vectors, vectors, n, far, block).select(
         F.col("id").alias("movie_id"), "rank", F.col("partner_id").alias("similar_movie_id"), F.col("cost").alias("sq_dist"))
 
 
