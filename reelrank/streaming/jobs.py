@@ -6,9 +6,8 @@ or ``foreachBatch`` into a :class:`~reelrank.streaming.keyed.KeyedTable`.
 Stopping a query and starting it again with the same checkpoint continues
 where it stopped; a replayed batch cannot change the result.
 
-State: de-duplication and last-wins aggregation keep one entry per key in
-the state store; for very large key spaces configure the RocksDB state
-store provider on the session.
+No job keeps state of its own: what a batch needs to know of earlier ones it looks up in
+the tables that these have written, and only for the records, users or files of the batch.
 """
 
 from __future__ import annotations
@@ -18,10 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators import ratings as rt
+from reelrank.sinks import read_if_exists
 from reelrank.sources import rating_files
 from reelrank.sources.ingest import ingest_lines as ingest_batch
 from reelrank.streaming.keyed import KeyedTable
 
+# Consecutive arrival numbers that share a partition of the ingested log.
+SEQ_BLOCK = 10_000_000
+
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType,
                  glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -43,13 +46,23 @@ def run_until_caught_up(writer, checkpoint: str, path: str | None = None):
 def ingest_ratings(stream: DataFrame, out_dir: str) -> str:
     """Append every record once (by ``seq``) to the Parquet table ``out_dir/ratings``.
 
-    No watermark: a repeated delivery may arrive any time later and must
-    still be dropped, and no record is dropped for lateness.
+    A repeated delivery may arrive any time later and is still dropped, and no record is
+    dropped for lateness. The table is partitioned by blocks of ``seq``, and a batch is
+    compared only with the blocks that its own records fall in.
     """
+    spark = stream.sparkSession
     path = f"{out_dir}/ratings"
-    deduped = stream.dropDuplicates(["seq"])
-    run_until_caught_up(deduped.writeStream.format("parquet").outputMode("append"),
-                        f"{out_dir}/_checkpoint/ratings", path)
+
+    def take(batch: DataFrame, batch_id: int):
+        new = batch.withColumn("seq_block", F.floor(F.col("seq") / SEQ_BLOCK).cast("long")).dropDuplicates(["seq_block", "seq"])
+        taken = read_if_exists(spark, path)
+        if taken is not None:
+            blocks = [r[0] for r in new.select("seq_block").distinct().collect()]
+            taken = taken.where(F.col("seq_block").isin(blocks)).select("seq_block", "seq")
+            new = new.join(taken, ["seq_block", "seq"], "left_anti")
+        new.hint("rebalance", F.col("seq_block")).write.mode("append").partitionBy("seq_block").parquet(path)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(take), f"{out_dir}/_checkpoint/ratings")
     return path
 
 
@@ -60,48 +73,56 @@ def latest_ratings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def upsert_latest(stream: DataFrame, out_dir: str, after_batch=None) -> KeyedTable:
     """Keep the latest positive rating per (user, movie) as records stream in.
 
-    A running last-wins aggregate (update mode) emits the changed pairs of
-    each batch, which are appended to the keyed table; ``after_batch`` runs
-    with the batch's changes and id once they are written.
+    Each batch is reduced to its last rating per pair, which is added to the keyed table;
+    ``after_batch`` runs with the table and the batch's id once they are written.
     """
-    spark = stream.sparkSession
-    table = latest_ratings_table(spark, out_dir)
-    changed = rt.latest_ratings(stream)
+    table = latest_ratings_table(stream.sparkSession, out_dir)
 
     def merge(batch: DataFrame, batch_id: int):
-        table.append(batch.select("user_id", "movie_id", "rating", "seq"))
+        table.append(rt.latest_ratings(batch), batch_id)
         if after_batch is not None:
-            after_batch(batch, batch_id)
+            after_batch(table, batch_id)
 
-    run_until_caught_up(changed.writeStream.outputMode("update").foreachBatch(merge),
-                        f"{out_dir}/_checkpoint/latest")
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint/latest")
     return table
 
 
 def upsert_profiles(stream: DataFrame, out_dir: str) -> KeyedTable:
     """Keep each user's profile map current: changed users are rebuilt after every batch."""
-    spark = stream.sparkSession
-    profiles = KeyedTable(spark, f"{out_dir}/profiles", ["user_id"], "batch_id")
-    latest = latest_ratings_table(spark, out_dir)
+    profiles = KeyedTable(stream.sparkSession, f"{out_dir}/profiles", ["user_id"])
 
-    def rebuild(batch: DataFrame, batch_id: int):
-        users = batch.select("user_id").distinct()
-        current = latest.current().join(users, "user_id", "left_semi")
-        profiles.append(rt.user_profiles(current).withColumn("batch_id", F.lit(batch_id)))
+    def rebuild(latest: KeyedTable, batch_id: int):
+        users = latest.changed(batch_id).select("user_id").distinct()
+        profiles.append(rt.user_profiles(latest.current(users)), batch_id)
 
     upsert_latest(stream, out_dir, rebuild)
     return profiles
 
 
 def publish_stats(stream: DataFrame, out_dir: str) -> KeyedTable:
-    """Recompute the matrix size figures after every batch and publish them by batch id."""
-    spark = stream.sparkSession
-    stats = KeyedTable(spark, f"{out_dir}/stats", ["_one"], "batch_id")
-    latest = latest_ratings_table(spark, out_dir)
+    """Publish the matrix size figures after every batch.
 
-    def publish(batch: DataFrame, batch_id: int):
-        figures = rt.rating_matrix_stats(latest.current())
-        stats.append(figures.withColumn("_one", F.lit(1)).withColumn("batch_id", F.lit(batch_id)))
+    They are the previous figures and what the batch adds: its pairs, users and movies
+    that no earlier batch held.
+    """
+    stats = KeyedTable(stream.sparkSession, f"{out_dir}/stats", ["figures"])
+
+    def publish(latest: KeyedTable, batch_id: int):
+        new, known = latest.changed(batch_id), latest.history(batch_id)
+        figures = rt.rating_matrix_stats(new.select("user_id", "movie_id").distinct())
+        previous = stats.current(before=batch_id)
+        if previous is not None and (last := previous.first()) is not None:
+            def unseen(*keys: str) -> int:
+                wanted = new.select(*keys).distinct()
+                return wanted.count() - known.join(wanted, list(keys), "left_semi").select(*keys).distinct().count()
+
+            figures = figures.select(
+                F.lit(last.n_ratings + unseen("user_id", "movie_id")).alias("n_ratings"),
+                F.lit(last.n_users + unseen("user_id")).alias("n_users"),
+                F.lit(last.n_movies + unseen("movie_id")).alias("n_movies"),
+                *(F.greatest(c, F.lit(last[c]).cast("long")).alias(c) for c in ("user_dim", "movie_dim")))
+        counts = [F.col(c).cast("long").alias(c) for c in figures.columns]
+        stats.append(figures.select(F.lit("matrix").alias("figures"), *counts), batch_id)
 
     upsert_latest(stream, out_dir, publish)
     return stats
@@ -134,14 +155,14 @@ def upsert_files(log: DataFrame, stream: DataFrame, out_dir: str) -> KeyedTable:
                           T.StructField("file_name", T.StringType()),
                           T.StructField("line_no", T.LongType())])
     table = KeyedTable(spark, f"{out_dir}/merged", ["user_id", "movie_id"], "o")
-    if table.changes() is None:
+    if table.history() is None:
         seed = (log.where(F.col("rating") > 0).groupBy("user_id", "movie_id")
                 .agg(F.max_by(F.struct("rating", "ts"), "seq").alias("w"), F.max("seq").alias("seq"))
                 .select("user_id", "movie_id", "w.rating", "w.ts", F.lit("log").alias("source"),
                         F.struct(F.lit(0).alias("phase"), F.col("seq").alias("seq"),
                                  F.lit(None).cast("string").alias("file_name"),
                                  F.lit(None).cast("long").alias("line_no")).cast(order).alias("o")))
-        table.append(seed)
+        table.append(seed, -1)
 
     def merge(batch: DataFrame, batch_id: int):
         # From the whole batch, not only its new lines: a batch that is replayed after a
@@ -156,7 +177,7 @@ def upsert_files(log: DataFrame, stream: DataFrame, out_dir: str) -> KeyedTable:
                            F.struct(F.lit(1).alias("phase"), F.lit(None).cast("long").alias("seq"),
                                     F.col("w.file_name").alias("file_name"),
                                     F.col("w.line_no").alias("line_no")).cast(order).alias("o")))
-        table.append(winners)
+        table.append(winners, batch_id)
         ingest_batch(batch, spark, "stream", f"{out_dir}/lines")
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint/merge")

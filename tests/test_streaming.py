@@ -8,6 +8,7 @@ import tempfile
 from reelrank.operators import ratings as rt
 from reelrank.sources import tables
 from reelrank.streaming import jobs as sj
+from reelrank.streaming.keyed import KeyedTable
 
 
 def _landing(spark, sf001, name, parts):
@@ -69,3 +70,30 @@ def test_line_ingest_ignores_redelivery(spark, sf001):
     assert spark.read.parquet(good).count() == n_good
     assert spark.read.parquet(good).select("file_name", "line_no").distinct().count() == n_good
     assert os.path.isdir(again)
+
+
+def test_profiles_and_figures_follow_every_batch(spark, sf001):
+    folder = _landing(spark, sf001, "ratings", 5)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    matrix = rt.latest_ratings(tables.ratings(spark, sf001))
+    stats = sj.publish_stats(_stream(spark, folder, "ratings", 1), out)
+    want = rt.rating_matrix_stats(matrix)
+    assert stats.current().select(*want.columns).collect() == want.collect()
+    profiles = sj.upsert_profiles(_stream(spark, folder, "ratings", 1), tempfile.mkdtemp(prefix="stream-out-"))
+    got = {r.user_id: r.profile for r in profiles.current().collect()}
+    assert got == {r.user_id: r.profile for r in rt.user_profiles(matrix).collect()}
+
+
+def test_keyed_table_is_compacted_and_takes_replays(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-") + "/t", ["k"], "o")
+    assert table.current() is None
+    for batch in range(6):
+        rows = spark.createDataFrame([(k, batch if k else 9 - batch) for k in range(10)], "k long, o long")
+        for _ in range(1 + batch % 2):  # every other batch is cut short and replayed
+            table.append(rows, batch)
+            assert table.history(batch) is None or table.history(batch).where(f"_batch >= {batch}").isEmpty()
+    assert {r.k: r.o for r in table.current().collect()} == {0: 9, **{k: 5 for k in range(1, 10)}}
+    assert table.history().count() < 50
+    wanted = spark.createDataFrame([(3,), (77,)], "k long")
+    assert [tuple(r) for r in table.current(wanted).collect()] == [(3, 5)]
+    assert {r.o for r in table.current(wanted, before=5).collect()} == {4}
