@@ -9,7 +9,8 @@ The words that tell a licence from others, its name, variant and version, must a
 with nothing between them.
 
 Each text is scanned by itself in one pass, however long it is, and a notice is found as
-often as it stands there. Null and empty texts have no findings. Of notices that overlap,
+often as it stands there. Null and empty texts have no findings, nor has an empty table.
+A notice right behind a ``not`` is passed over. Of notices that overlap,
 the one with most aligned words less those missing wins, then the one that comes first in
 the list. Repeated rows yield repeated findings.
 """
@@ -27,6 +28,13 @@ from reelrank.llm.batches import map_texts
 
 COVERAGE = 0.8
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+       "that the following conditions are met")
+BSD_CONDITIONS = (": Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                  "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+                  "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")
+
 # Licence and the wording by which works name or grant it; braces hold the words that identify it.
 NOTICES = [
     ("MIT", "Released under the {MIT License}."),
@@ -45,8 +53,26 @@ NOTICES = [
                                 f"{{version {version.removesuffix('.0')}}} of the License, or (at your option) any later version.")
       for short, kind, version in (("", "", "2.0"), ("", "", "3.0"), ("L", "Lesser ", "2.1"), ("L", "Lesser ", "3.0"),
                                    ("A", "Affero ", "3.0"))),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
+    ("BSD", BSD),
+    ("BSD-2-Clause", BSD + BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD + BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be "
+                     "used to {endorse or promote products derived from this software} without specific prior written permission."),
+    ("ISC", ISC + ", provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", ISC + "."),
+    ("Unlicense", "This is free and unencumbered software {released into the public domain}. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+                  "for any purpose, commercial or non-commercial, and by any means."),
+    ("CC0-1.0", "To the extent possible under law, the author has {waived all copyright} and related or neighboring rights "
+                "to this work."),
+    # Headings of whole licence texts.
+    ("MIT", "The {MIT License} (MIT)"), ("MIT", "{MIT License} Copyright (c)"), ("ISC", "{ISC License} Copyright (c)"),
+    ("BSD-2-Clause", "{BSD 2-Clause License} Copyright (c)"), ("BSD-3-Clause", "{BSD 3-Clause License} Copyright (c)"),
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
+    ("GPL-2.0", "{GNU General Public License Version 2}, June 1991"),
+    ("GPL-3.0", "{GNU General Public License Version 3}, 29 June 2007"),
+    ("LGPL-2.1", "{GNU Lesser General Public License Version 2.1}, February 1999"),
+    ("LGPL-3.0", "{GNU Lesser General Public License Version 3}, 29 June 2007"),
+    ("AGPL-3.0", "{GNU Affero General Public License Version 3}, 19 November 2007"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
 ]
 GRANTS = ("Licensed", "Released", "This work is licensed")
@@ -64,6 +90,15 @@ NAMES = [
                                     ("LGPL", "Lesser General", ("2.1", "3.0")), ("AGPL", "Affero General", ("3.0",)))
       for version in versions for sign in (", version", "")),
 ]
+SHORT_NAMES = [
+    ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "Creative Commons Zero"), ("Unlicense", "Unlicense"),
+    *((f"{short}-{version}", f"{prefix}{short}{sign}{version.removesuffix('.0')}")
+      for short, versions in (("GPL", ("2.0", "3.0")), ("LGPL", ("2.1", "3.0")), ("AGPL", ("3.0",)))
+      for version in versions for prefix in ("", "GNU ") for sign in (" v", "v", " version ")),
+]
+# Identifiers as files and package descriptions declare them.
+DECLARED = ("MIT Apache-2.0 BSD-2-Clause BSD-3-Clause 0BSD ISC Zlib BSL-1.0 MPL-2.0 EPL-2.0 Unlicense CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 "
+            "GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0").split()
 CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
@@ -71,8 +106,12 @@ NOTICES += [(name, f"{verb} under the {{{title}}}.") for name, title in NAMES fo
 NOTICES += [(f"CC-{short}-{version}", f"{verb} under {{{title} {version}}}.")
             for short, long in CREATIVE_COMMONS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
             for title in (f"CC {short}", f"Creative Commons {long}") for verb in GRANTS]
+NOTICES += [(name, f"{verb} under {{{title}}}.") for name, title in SHORT_NAMES for verb in GRANTS]
+NOTICES += [(name, f"{{{tag}: {name}{more}}}") for name in DECLARED for tag in ("SPDX-License-Identifier", "License")
+            for more in (("", "-only", "-or-later") if "GPL" in name else ("",))]
 # A notice holds one of these words, and a text without any is passed over at once.
-MENTIONS = ("licensed", "released", "license", "licence", "permission", "redistribution")
+MENTIONS = ("licensed", "released", "license", "licence", "permission", "redistribution", "spdx-license-identifier", "waived")
+NEGATED = re.compile(r"(?:\b(?:not|never|no longer)|n['’]t)(?:\s+\w+)?\s+$", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 VERSION = re.compile(r"^v?(\d+(?:\.[1-9]\d*)?)(?:\.0)?$")
 
@@ -163,7 +202,9 @@ def find(text: str, notices: list[tuple[str, list[str], list[tuple[int, int]]]],
                 best = 2 * len(pairs) - size, name, share, start + pairs[0][1], start + pairs[-1][1]
         if best:
             _, name, share, first, last = best
-            findings.append((name, share, spans[first][0], spans[last][1]))
+            start = spans[first][0]
+            if not NEGATED.search(text, max(0, start - 40), start):
+                findings.append((name, share, start, spans[last][1]))
             done = last + 1
     return findings
 
