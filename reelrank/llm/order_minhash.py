@@ -9,8 +9,11 @@ Each numbered k-mer is hashed once. Sketch i orders them clockwise from mark i o
 circle of hash values, and all marks are sorted among the hashes in one go, so the
 work per text is that of two sorts, whatever the number of sketches.
 
-Everything is a DataFrame function; nothing is shuffled. Null texts count as empty. A
-text with fewer than WORDS words has one k-mer, an empty text none, and all empty texts
+A word of more than LONG_WORD characters, as in scripts that write no spaces, counts as
+the runs of RUN characters in it.
+
+Everything is a DataFrame function; nothing is shuffled. Texts may be of any length, up to
+2^26 words, and an empty table has no fingerprints. Null texts count as empty. A text with fewer than WORDS words has one k-mer, an empty text none, and all empty texts
 are alike. Equal texts have equal fingerprints.
 """
 
@@ -33,7 +36,11 @@ ORDERED = 2
 PLACE_BITS = 26
 HASH_BITS = 63 - PLACE_BITS
 DIGITS = 4
+LONG_WORD = 24
+RUN = 3
 ROWS_IN_RANGE = 3000
+# Ids are cut at this many quantiles at most, and evenly between these.
+QUANTILES = 1000
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -112,10 +119,22 @@ def _sketches(numbered: Column) -> Column:
     return F.lower(F.array_join(bind(bind(line, closed), tuples), ""))
 
 
+def _without_long_words(words: Column) -> Column:
+    """The words, with long ones cut into overlapping runs of characters."""
+    def runs(word: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(word) - (RUN - 1)), lambda i: F.substring(word, i, F.lit(RUN)))
+
+    def is_long(word: Column) -> Column:
+        return F.length(word) > LONG_WORD
+
+    cut = F.flatten(F.transform(words, lambda w: F.when(is_long(w), runs(w)).otherwise(F.array(w))))
+    return F.when(F.exists(words, is_long), cut).otherwise(words)
+
+
 def fingerprint(text: Column) -> Column:
     """SKETCHES times DIGITS hexadecimal digits, one group for each sketch."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
-    return bind(bind(bind(words, _kmers), _numbered), _sketches)
+    return bind(bind(bind(bind(words, _without_long_words), _kmers), _numbered), _sketches)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -125,23 +144,44 @@ def likeness(a: Column, b: Column) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(SKETCHES))
 
 
+def id_range(docs: DataFrame, id_col: str) -> tuple[Column, Column]:
+    """Part and range of an id, both ascending with it, so that a range has about ROWS_IN_RANGE rows.
+
+    Parts lie between quantiles of the ids, so ids far from the rest leave the other parts even.
+    """
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    n, cuts = docs.agg(F.count("*"), F.percentile_approx(id_col, shares, 10 * QUANTILES)).first()
+    cuts = sorted(set((cuts or [0])[::max(1, min(QUANTILES, QUANTILES * ROWS_IN_RANGE // max(n, 1)))]))
+    pieces = -(-n // (QUANTILES * ROWS_IN_RANGE)) or 1
+    bounds, at = F.array(*(F.lit(c).cast("double") for c in cuts)), F.col(id_col).cast("double")
+    part = F.size(F.filter(bounds, lambda b: b <= at))
+    low, high = F.get(bounds, part - 1), F.get(bounds, part)
+    piece = F.coalesce(F.floor((at - low) / (high - low) * pieces), F.lit(0)) if pieces > 1 else F.lit(0)
+    return part, piece.cast("long")
+
+
 def with_next(docs: DataFrame, id_col: str, text_col: str, fingerprint_col: str = "fingerprint") -> DataFrame:
     """Texts with their fingerprints and, as ``next_...``, both of the row with the next smaller id.
 
     After the smallest id comes the largest. Ids are unique integers. They are cut into
-    ranges of about ROWS_IN_RANGE rows, each put in order by one task, and the row that
+    ranges (see ``id_range``), each put in order by one task, and the row that
     opens a range also goes to the range above it. So each text is shuffled once.
     """
-    n, low, high = docs.agg(F.count("*"), F.min(id_col), F.max(id_col)).first()
-    width = max(1, -(-(high - low + 1) * ROWS_IN_RANGE // n)) if n else 1
-    ranged = docs.select(F.floor((F.col(id_col) - F.lit(low or 0)) / F.lit(width)).cast("long").alias("_range"), id_col, text_col)
-    tops = ranged.groupBy("_range").agg(F.max(id_col).alias("_top"))
-    below = F.lag("_top").over(Window.orderBy("_range"))
-    seams = stored(tops.select(F.col("_range").alias("_above"), F.coalesce(below, F.lit(high)).alias("_donor")), "seams")
+    part, piece = id_range(docs, id_col)
+    ranged = docs.select(part.alias("_part"), piece.alias("_piece"), id_col, text_col)
+    tops = stored(ranged.groupBy("_part", "_piece").agg(F.max(id_col).alias("_top")), "tops")
+    # There are few parts, so one task can put these in order.
+    parts = tops.groupBy("_part").agg(F.max("_top").alias("_last"))
+    highest = parts.agg(F.max("_last")).first()[0]
+    parts = parts.select("_part", F.coalesce(F.lag("_last").over(Window.orderBy("_part")), F.lit(highest)).alias("_before"))
+    below = F.lag("_top").over(Window.partitionBy("_part").orderBy("_piece"))
+    seams = tops.withColumn("_below", below).join(F.broadcast(parts), "_part")
+    seams = stored(seams.select(F.col("_part").alias("_to_part"), F.col("_piece").alias("_to_piece"),
+                                F.coalesce("_below", "_before").alias("_donor")), "seams")
     guests = (ranged.join(broadcast_if_small(seams, seams.count()), F.col(id_col) == F.col("_donor"))
-              .select(F.col("_above").alias("_range"), id_col, text_col, F.lit(True).alias("_guest")))
-    both = ranged.withColumn("_guest", F.lit(False)).unionByName(guests).repartition("_range")
+              .select(F.col("_to_part").alias("_part"), F.col("_to_piece").alias("_piece"), id_col, text_col, F.lit(True).alias("_guest")))
+    both = ranged.withColumn("_guest", F.lit(False)).unionByName(guests).repartition("_part", "_piece")
     both = both.withColumn(fingerprint_col, fingerprint(F.col(text_col)))
-    order = Window.partitionBy("_range").orderBy("_guest", F.desc(id_col))
+    order = Window.partitionBy("_part", "_piece").orderBy("_guest", F.desc(id_col))
     joined = both.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in (text_col, fingerprint_col)))
-    return joined.where(~F.col("_guest")).drop("_guest", "_range")
+    return joined.where(~F.col("_guest")).drop("_guest", "_part", "_piece")
