@@ -1,21 +1,24 @@
 """Replace personal data by surrogates of the same type.
 
 Found are mail addresses, phone, card and social-security numbers, IP addresses, bank
-accounts, long hexadecimal secrets, and names behind a title, with all other mentions of
-these names in the same text. Names that never follow a title in their text are not found,
+accounts, long hexadecimal secrets, access keys of known formats, and names behind a title,
+with all other mentions of these names in the same text, inflected ones included. Book numbers
+(ISBN) stay. A word that is spelt like a name found in its text is taken for it. Names that never follow a title in their text are not found,
 nor are names in capitals. A surrogate is drawn from a hash of a secret key and the value,
 so that
 
 - the same value gets the same surrogate everywhere, however it is spaced or capitalised
-  (a surname alone matches the surname of a full name);
+  (a surname alone matches the surname of a full name), and a person has one surrogate in a
+  text, whatever the title;
 - type and format stay: digits for digits in the same grouping, a man's name for a man's,
   Cyrillic for Cyrillic, capitals for capitals; mail domains become reserved ones;
 - different values keep different surrogates. All distinct values of the corpus are
   compared; a value whose surrogate is taken, or is itself a real value, draws again.
 
 Only DataFrame functions are used. What is shuffled are distinct values, not texts. A null
-text stays null, an empty one empty, a text without findings unchanged; other columns are
-kept as they are. Repeated rows are changed alike.
+text stays null, an empty one empty, a text without findings unchanged; an empty table stays
+empty. Texts are replaced whole, however long. Other columns are kept as they are. Repeated rows
+are changed alike.
 """
 
 from __future__ import annotations
@@ -33,18 +36,24 @@ ANYONE = "Dra|Dr|Doctor|Doktor|Docteur|Professor|Professeur|Profesora|Profesor|P
 TITLES = rf"(?:(?:{MEN}|{WOMEN}|{ANYONE})\.? )+"
 WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:['’-]?\p{Lu}\p{Ll}++)*+"
 GROUP = "[0-9a-fA-F]{1,4}"
+# How access keys of cloud, code-hosting and chat services begin.
+KEY_START = "AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|sk-|xox[abprs]-"
+# What case endings may stand in for at the end of a Cyrillic name, and endings that names take.
+OPEN_END = "(?:ий|ый|ая|[аяйьео])$"
+ENDINGS = "es|s|а|я|у|ю|ы|и|е|о|й|ь|ой|ей|ом|ем|ым|им|ого|его|ому|ему|ий|ый|ая|ую|ых|их|ам|ям|ами|ями|ах|ях"
 
 # Kind and pattern; where two could match at one place, the first does.
 PATTERNS = [
     ("mail", r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"),
     ("secret", r"(?<![\p{L}\p{N}])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"),
+    ("token", rf"(?<![\p{{L}}\p{{N}}])(?:{KEY_START})(?=[\w-]*\d)[A-Za-z0-9_-]{{16,}}+"),
     ("account", r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"),
     ("address", r"(?<![\p{L}\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\p{N}]|\.\d)"),
     ("net", rf"(?<![\p{{L}}\p{{N}}:.])[23fF][0-9a-fA-F]{{3}}(?:(?::{GROUP}){{7}}|(?::{GROUP}){{0,6}}::(?:{GROUP}(?::{GROUP}){{0,5}})?)(?![\p{{L}}\p{{N}}:])"),
     ("number", r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])"
                r"|(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?![\p{L}\p{N}])"
                r"|(?<![\p{L}\p{N}-])\d{3}-\d{2,3}-\d{4}(?![\p{L}\p{N}-])"
-               r"|(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+               r"|(?<![\p{L}\p{N}])(?!97[89](?:[ -]?\d){10}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
                r"|(?<![\p{L}\p{N}.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\p{L}\p{N}]|[.-]\d)"
                r"|(?<![\p{L}\p{N}.-])0\d(?:[ .-]\d{2}){4}(?![\p{L}\p{N}]|[.-]\d)"
                r"|(?<![\p{L}\p{N}.-])0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}(?![\p{L}\p{N}]|[.-]\d)"),
@@ -99,9 +108,10 @@ def _digits(value: Column) -> Column:
 
 
 def _letters_for(value: Column, digest: Column) -> Column:
-    """Another letter for every letter and another digit for every digit."""
+    """Another letter of the same case for every letter and another digit for every digit."""
     abc, numbers = list("abcdefghijklmnopqrstuvwxyz"), list("0123456789")
-    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(r"\p{L}"), _pick(abc, digest, i))
+    return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(r"\p{Lu}"), F.upper(_pick(abc, digest, i)))
+                                    .when(c.rlike(r"\p{L}"), _pick(abc, digest, i))
                                     .when(c.rlike(r"\d"), _pick(numbers, digest, i)).otherwise(c)), "")
 
 
@@ -111,16 +121,38 @@ def name_words(found: Column) -> Column:
 
 
 def people(found: Column) -> Column:
-    """Each word of the names among a text's findings, as ``written``, with its ``unit``."""
+    """Each word of the names among a text's findings, as ``written``, with its ``stem`` and ``unit``."""
     names = F.filter(found, lambda f: f.rlike(f"^{TITLES}"))
     return F.flatten(F.transform(names, lambda f: F.zip_with(
-        name_words(f), units(f), lambda word, unit: F.struct(word.alias("written"), unit.alias("unit")))))
+        name_words(f), units(f), lambda word, unit: F.struct(
+            word.alias("written"), F.when(word.rlike(r"\p{IsCyrillic}{3}"), F.regexp_replace(word, OPEN_END, "")).otherwise(word).alias("stem"),
+            unit.alias("unit")))))
+
+
+def mentioned(word: Column, known: Column) -> Column:
+    """``unit`` and ``ending`` of a word that names one of ``people``, in its form or an inflected one."""
+    same = F.filter(known, lambda p: p["written"] == word)
+    inflected = F.filter(known, lambda p: F.startswith(word, p["stem"])
+                         & F.substring(word, F.length(p["stem"]) + 1, F.length(word)).rlike(f"^(?:{ENDINGS})?$"))
+    return F.get(F.concat(
+        F.transform(same, lambda p: F.struct(p["unit"].alias("unit"), F.lit("").alias("ending"))),
+        F.transform(inflected, lambda p: F.struct(p["unit"].alias("unit"), F.substring(
+            word, F.length(p["stem"]) + 1, F.length(word)).alias("ending")))), 0)
+
+
+def settled(unit: Column, known: Column) -> Column:
+    """The unit of a given name whose title tells no gender, by another title in the same text if there is one."""
+    value = F.regexp_replace(unit, "^person:", "")
+    told = F.filter(known, lambda p: (p["unit"] == F.concat(F.lit("man:"), value))
+                    | (p["unit"] == F.concat(F.lit("woman:"), value)))
+    return F.when(F.startswith(unit, F.lit("person:")), F.coalesce(F.get(told, 0)["unit"], unit)).otherwise(unit)
 
 
 def with_mentions(known: Column) -> Column:
     """Pattern of all personal data in a text, given its ``people``; these may lack a title elsewhere."""
-    names = F.array_join(F.array_distinct(F.transform(known, lambda p: p["written"])), "|")
-    bare = F.concat(F.lit(r"|(?<![\p{L}\p{N}])(?:"), names, F.lit(")(?: (?:"), names, F.lit(r"))?(?![\p{L}\p{N}])"))
+    names = F.array_join(F.array_distinct(F.transform(known, lambda p: p["stem"])), "|")
+    form = F.concat(F.lit("(?:"), names, F.lit(f")(?:{ENDINGS})?"))
+    bare = F.concat(F.lit(r"|(?<![\p{L}\p{N}])"), form, F.lit("(?: "), form, F.lit(r")?(?![\p{L}\p{N}])"))
     return F.when(F.size(known) > 0, F.concat(F.lit(ENTITY), bare)).otherwise(ENTITY)
 
 
@@ -134,6 +166,7 @@ def units(found: Column) -> Column:
     is_a = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS}
     return (F.when(is_a["mail"], F.array(F.concat(F.lit("mail:"), F.lower(found))))
             .when(is_a["secret"], F.array(F.concat(F.lit("secret:"), F.lower(found))))
+            .when(is_a["token"], F.array(F.concat(F.lit("token:"), found)))
             .when(is_a["account"], F.array(F.concat(F.lit("account:"), F.lower(F.replace(found, F.lit(" "), F.lit(""))))))
             .when(is_a["address"], F.array(F.concat(F.lit("address:"), found)))
             .when(is_a["net"], F.array(F.concat(F.lit("net:"), F.lower(found))))
@@ -158,6 +191,8 @@ def surrogate(unit: Column, attempt: Column, key: str) -> Column:
         found = (F.when(kind == "mail", mail).when(kind == "address", address)
                  .when(kind == "net", F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, 4 * i + 1, 4) for i in range(6))))
                  .when(kind == "secret", F.substring(F.repeat(digest, 1 + F.length(value) / 64), F.lit(1), F.length(value)))
+                 .when(kind == "token", F.concat(F.regexp_extract(value, f"^(?:{KEY_START})", 0), _letters_for(
+                     F.regexp_replace(value, f"^(?:{KEY_START})", ""), digest)))
                  .when(kind == "account", F.concat(F.left(value, F.lit(2)), _letters_for(F.substring(value, F.lit(3), F.length(value)), digest)))
                  .when(kind == "number", _letters_for(value, digest))
                  .when(kind == "surname", surname))
@@ -169,8 +204,8 @@ def surrogate(unit: Column, attempt: Column, key: str) -> Column:
     return bind(F.sha2(F.concat_ws("|", F.lit(key), unit, attempt.cast("string")), 256), drawn)
 
 
-def _format(found: Column, new: Column) -> Column:
-    """Write the surrogates of a finding's units the way the finding was written."""
+def _format(found: Column, new: Column, endings: Column) -> Column:
+    """Write the surrogates of a finding's units the way the finding was written, names with their ``endings``."""
     first = F.get(new, 0)
 
     def poured(value: Column, signs: str) -> Column:
@@ -180,10 +215,11 @@ def _format(found: Column, new: Column) -> Column:
 
     is_a = {kind: found.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS}
     whole = F.when(F.upper(found) == found, F.upper(first)).otherwise(first)
-    return (F.when(is_a["mail"] | is_a["secret"] | is_a["address"] | is_a["net"], whole)
+    names = F.transform(new, lambda w, i: F.concat(F.initcap(w), F.coalesce(F.get(endings, i), F.lit(""))))
+    return (F.when(is_a["token"], first).when(is_a["mail"] | is_a["secret"] | is_a["address"] | is_a["net"], whole)
             .when(is_a["account"], F.upper(poured(found, "[A-Z0-9]")))
             .when(is_a["number"], poured(found, r"\d"))
-            .otherwise(F.concat(F.regexp_extract(found, f"^{TITLES}", 0), F.array_join(F.transform(new, lambda w: F.initcap(w)), " "))))
+            .otherwise(F.concat(F.regexp_extract(found, f"^{TITLES}", 0), F.array_join(names, " "))))
 
 
 def redrawn(docs: DataFrame, text_col: str, key: str) -> DataFrame:
@@ -224,10 +260,14 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
 
     def renewed(found: Column, known: Column) -> Column:
         mention = ~found.rlike(f"[0-9@]|^{TITLES}")
-        named = F.transform(F.split(found, " "), lambda w: F.get(F.filter(known, lambda p: p["written"] == w), 0)["unit"])
-        new = F.transform(F.when(mention, named).otherwise(units(found)),
-                          lambda u: surrogate(u, F.coalesce(F.element_at(attempts, u), F.lit(0)), key))
-        return bind(new, lambda n: _format(found, n))
+        named = F.when(mention, F.transform(F.split(found, " "), lambda w: mentioned(w, known)))
+
+        def drawn(names: Column) -> Column:
+            every = F.transform(F.coalesce(names["unit"], units(found)), lambda u: settled(u, known))
+            new = F.transform(every, lambda u: surrogate(u, F.coalesce(F.element_at(attempts, u), F.lit(0)), key))
+            return bind(new, lambda n: _format(found, n, names["ending"]))
+
+        return bind(named, drawn)
 
     def rewritten(found: Column, known: Column) -> Column:
         gaps = F.split(text, with_mentions(known), -1)
