@@ -54,10 +54,11 @@ def ingest_ratings(stream: DataFrame, out_dir: str) -> str:
     path = f"{out_dir}/ratings"
 
     def take(batch: DataFrame, batch_id: int):
-        new = batch.withColumn("seq_block", F.floor(F.col("seq") / SEQ_BLOCK).cast("long")).dropDuplicates(["seq_block", "seq"])
+        batch = batch.withColumn("seq_block", F.floor(F.col("seq") / SEQ_BLOCK).cast("long"))
+        new = batch.dropDuplicates(["seq_block", "seq"])
         taken = read_if_exists(spark, path)
         if taken is not None:
-            blocks = [r[0] for r in new.select("seq_block").distinct().collect()]
+            blocks = [r[0] for r in batch.select("seq_block").distinct().collect()]
             taken = taken.where(F.col("seq_block").isin(blocks)).select("seq_block", "seq")
             new = new.join(taken, ["seq_block", "seq"], "left_anti")
         new.hint("rebalance", F.col("seq_block")).write.mode("append").partitionBy("seq_block").parquet(path)
