@@ -19,8 +19,9 @@ from reelrank.streaming import jobs as sj
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None):
-    return sj.table_stream(spark, data_dir, tables.SCHEMAS[name], f"{name}.parquet",
-                           files_per_batch)
+    # A pattern finds the table whether it is one file or a folder of files.
+    path = tables.table_path(data_dir, name).removesuffix("t") + "[t]"
+    return sj.table_stream(spark, path, tables.SCHEMAS[name], files_per_batch=files_per_batch)
 
 
 STREAM_RATINGS_INGEST_SQL = "SELECT DISTINCT user_id, movie_id, rating, ts, seq, loaded_at FROM ratings"

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from reelrank.operators import ratings as rt
+from reelrank.plans import stream_jobs
 from reelrank.sources import tables
 from reelrank.streaming import jobs as sj
 from reelrank.streaming.keyed import KeyedTable
@@ -97,3 +100,14 @@ def test_keyed_table_is_compacted_and_takes_replays(spark):
     wanted = spark.createDataFrame([(3,), (77,)], "k long")
     assert [tuple(r) for r in table.current(wanted).collect()] == [(3, 5)]
     assert {r.o for r in table.current(wanted, before=5).collect()} == {4}
+
+
+@pytest.mark.parametrize("job", [
+    stream_jobs.stream_latest_ratings,
+])
+def test_table_may_be_a_folder_of_files(spark, sf0001, job):
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    for name in ("ratings", "rating_lines"):
+        tables.read_table(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got, want = (sorted(map(repr, job(spark, data_dir).collect())) for data_dir in (folder, sf0001))
+    assert want and got == want
