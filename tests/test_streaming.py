@@ -107,6 +107,7 @@ def test_keyed_table_is_compacted_and_takes_replays(spark):
     stream_jobs.stream_rating_lines_ingest,
     stream_jobs.stream_rating_matrix_stats,
     stream_jobs.stream_user_profiles,
+    stream_jobs.stream_ratings_ingest,
 ])
 def test_table_may_be_a_folder_of_files(spark, sf0001, job):
     folder = tempfile.mkdtemp(prefix="many-files-")
