@@ -69,3 +69,13 @@ def test_model_jobs_on_small_tables(spark, sf0001, job):
     assert len(rows) > 0
     for column in {"train_cost", "test_cost", "rmse"} & set(rows.columns):
         assert np.isfinite(rows[column]).all() and (rows[column] >= 0).all()
+
+
+def test_scored_fits_need_not_keep_their_centres(spark):
+    rows = spark.createDataFrame([(i, i % 3, [i % 4], [1.0 + i]) for i in range(30)],
+                                 "id long, fold int, idx array<int>, val array<double>")
+    kept, dropped = km.restarts(0, 3, 2), km.restarts(0, 3, 2)
+    km.fit_all(rows, kept)
+    km.fit_all(rows, dropped, keep_centers=False)
+    assert all(f.centers is None and f.n_centers == 3 for f in dropped)
+    assert [(f.held, round(f.cost, 6)) for f in dropped] == [(f.held, round(f.cost, 6)) for f in kept]
