@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import distances
 from reelrank.operators import neighbors as nb
+from reelrank.operators import ratings as rt
 
 
 def _tables(spark):
@@ -49,3 +50,11 @@ def test_scores_equal_those_of_neighbour_ratings(spark, small_blocks):
     few = nb.neighbor_item_scores(near, matrix, 3, unseen=True)
     assert few.count() < want.count()
     assert _rows(nb.top_n(few, 3)) == _rows(nb.top_n(want, 3, seen=seen))
+
+
+def test_rating_matrix_is_stored_as_a_compact_table(spark):
+    log = spark.createDataFrame([(1, 2, 3.0, 1), (1, 2, 4.0, 2), (2, 2, 0.0, 3)], "user_id long, movie_id long, rating double, seq long")
+    stored = rt.stored_by_user(log)
+    files = stored.inputFiles()
+    assert files and all(name.endswith(".parquet") for name in files)
+    assert _rows(stored) == [(1, 2, 4.0)]
