@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import split_label
+from reelrank.plans import ingest_jobs
 from reelrank.sources import catalog, rating_files, tables
 
 
@@ -34,6 +35,20 @@ def test_malformed_rating_text_fails(spark):
         rating_files.read_ratings_text(spark, folder).collect()
 
 
+def test_files_are_read_in_name_order_under_plain_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="ratings-")
+    # Spark reads large files before small ones; all fit in one task.
+    for name, n in (("b.dat", 5), ("a.dat", 50), ("c.dat", 20)):
+        _write(folder, name, "".join(f"{i}::1::{'abc'.index(name[0]) + 1}::{i}\n" for i in range(n)))
+    rows = rating_files.read_ratings_text(spark, folder)
+    # The latest rating is found by hashing only if it is ordered by a number.
+    assert dict(rows.dtypes)["seq"] == "bigint"
+    got = [(r.rating, r.ts) for r in rows.orderBy("seq").collect()]
+    assert got == [(1 + f, i) for f, n in enumerate((50, 5, 20)) for i in range(n)]
+    loaded = {r.user_id: r.rating for r in ingest_jobs.load_rating_file(spark, folder).collect()}
+    assert loaded == {i: 3 if i < 20 else 1 for i in range(50)}
+
+
 # Made-up dirty lines, each with the reason it must get (None = valid).
 CASES = [
     ("  12::34::4.5::978300760\r", None), ("\t1::2::3 ", None), ("7 :: 8 :: 5", None),
