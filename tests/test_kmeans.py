@@ -55,6 +55,14 @@ def test_a_zero_centre_attracts_its_points(spark):
     assert found == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
 
 
+def test_points_are_gathered_once(spark, monkeypatch):
+    points, ids = planted(spark)
+    calls, gather = [], cl.point_rows
+    monkeypatch.setattr(cl, "point_rows", lambda *args: calls.append(1) or gather(*args))
+    assert cl.lloyd(points, ids, 3).select("cluster").distinct().count() == 3
+    assert len(calls) == 1
+
+
 def test_blocks_of_centres_agree_with_one_pass(spark, monkeypatch):
     points, ids = planted(spark)
     centers = cl.group_centers(points, ids, F.col("id") % 7)
