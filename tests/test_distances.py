@@ -58,3 +58,11 @@ def test_rating_matrix_is_stored_as_a_compact_table(spark):
     files = stored.inputFiles()
     assert files and all(name.endswith(".parquet") for name in files)
     assert _rows(stored) == [(1, 2, 4.0)]
+
+
+def test_ratings_travel_to_their_block_in_a_few_bytes(spark):
+    rows = spark.range(0, 60_000, numPartitions=1).select(
+        F.lit(0).alias("block"), F.lit(False).alias("asks"), F.expr("id div 100 + 1").alias("id"),
+        (F.pmod(F.xxhash64("id"), F.lit(40_000))).alias("key"), ((F.pmod(F.xxhash64("id"), F.lit(10)) + 1) / 2).alias("number"))
+    size, n = distances._packed(rows).agg(F.sum(F.length("packed")), F.count("*")).first()
+    assert n == 1 and size < 6 * 60_000
